@@ -64,7 +64,7 @@ def _rule(order: int, name: str, severity: str, cond, direction, message):
     )
 
 
-def insights_from_stats(stats: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:
+def insights_from_stats(stats: DataFrame, thresholds: Thresholds = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
     """Rule findings from a statistics table (one row per numeric column).
 
     Rules are tried in order on finite values: ``no_data`` and
@@ -117,7 +117,7 @@ def insights_from_stats(stats: DataFrame, thresholds: Thresholds = DEFAULT) -> D
         ),
     )
     return stats.select(
-        "column_name", "ordinal", F.inline(F.filter(rules, lambda r: r.isNotNull()))
+        *keys, "column_name", "ordinal", F.inline(F.filter(rules, lambda r: r.isNotNull()))
     )
 
 
@@ -332,3 +332,151 @@ def analyze(
     if original_rows is None:
         original_rows = table.rows
     return Analysis(table, thresholds, duplicates_removed, original_rows, df.sparkSession)
+
+
+def severity_rank(sev) -> object:
+    return F.when(sev == "critical", 3).when(sev == "warning", 2).when(sev == "info", 1).otherwise(0)
+
+
+def grouped_quality(
+    cells: DataFrame,
+    sizes: DataFrame,
+    key: str = "table_id",
+    thresholds: Thresholds = DEFAULT,
+    top: int = 3,
+) -> DataFrame:
+    """Score many tables at once from one long table of text cells.
+
+    ``cells`` holds ``(key, column_ordinal, column_name, value)``; ``sizes``
+    holds ``(key, rows, columns)``. A column is numeric when every present
+    value is a decimal number, as a CSV load decides; ``id`` is left out of
+    the rules. Statistics, rules, rankings and the score are grouped
+    aggregates and per-table windows, so the job does not grow with the
+    number of tables on the driver.
+
+    Returns one row per table with rows > 0: score, band, worst_columns,
+    top_issues and recommendations, as :meth:`Analysis.global_insights` does
+    for a single table.
+    """
+    from tabprobe.operators.typing import DECIMAL_PATTERN
+
+    v = F.col("value")
+    gk = [key, "column_ordinal", "column_name"]
+    info = cells.groupBy(*gk).agg(
+        F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias("non_numeric"),
+        F.count_if(v.isNull()).alias("missing"),
+    )
+    numeric = info.where((F.col("non_numeric") == 0) & (F.lower(F.col("column_name")) != "id")).select(*gk)
+    x = v.try_cast("double")
+    fin = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    values = cells.join(numeric, gk, "left_semi").select(*gk, fin.alias("x"))
+    moments = values.groupBy(*gk).agg(
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+        F.skewness("x").alias("g1"),
+    )
+    dev = F.abs((F.col("x") - F.col("mean")) / F.col("std"))
+    second = (
+        values.join(moments.select(*gk, "mean", "std", "lo", "hi"), gk)
+        .groupBy(*gk)
+        .agg(
+            F.count_if((F.col("std") > 0) & (dev > F.lit(thresholds.z))).alias("outliers"),
+            F.count_if((F.col("x") > F.col("lo")) & (F.col("x") < F.col("hi"))).alias("between"),
+        )
+    )
+    n = F.col("n")
+    stats = (
+        numeric.join(moments, gk, "left")
+        .join(second, gk, "left")
+        .select(
+            key,
+            "column_name",
+            F.col("column_ordinal").alias("ordinal"),
+            F.coalesce(n, F.lit(0)).alias("n"),
+            "mean",
+            "std",
+            F.when(
+                (n >= 3) & F.col("g1").isNotNull(),
+                F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2),
+            ).alias("skewness"),
+            F.coalesce("outliers", F.lit(0)).alias("outliers"),
+            F.when(n > 0, F.lit(100.0) * F.coalesce("outliers", F.lit(0)) / n).alias("outlier_pct"),
+            ((n > 0) & ((F.col("std") == 0) | (F.coalesce("between", F.lit(0)) == 0))).alias("near_constant"),
+        )
+    )
+    issues = insights_from_stats(stats, thresholds, keys=(key,)).withColumn("sev", severity_rank(F.col("severity")))
+    sev = F.col("severity")
+    per_table = (
+        sizes.where(F.col("rows") > 0)
+        .join(info.groupBy(key).agg(F.sum("missing").alias("missing_cells")), key, "left")
+        .join(
+            issues.groupBy(key).agg(
+                F.count_if(sev == "critical").alias("critical"),
+                F.count_if(sev == "warning").alias("warning"),
+                F.count_if(sev == "info").alias("info"),
+            ),
+            key,
+            "left",
+        )
+        .join(numeric.groupBy(key).agg(F.count(F.lit(1)).alias("numeric")), key, "left")
+    )
+    cells_n = F.col("rows") * F.col("columns")
+    missing_pen = F.when(cells_n > 0, F.least(F.lit(100.0) * F.coalesce("missing_cells", F.lit(0)) / cells_n, F.lit(40.0))).otherwise(0.0)
+    issue_pen = F.when(
+        F.coalesce("numeric", F.lit(0)) > 0,
+        F.least(
+            15 * F.coalesce("critical", F.lit(0)) + 5 * F.coalesce("warning", F.lit(0)) + 2 * F.coalesce("info", F.lit(0)),
+            F.lit(50),
+        ).cast("double"),
+    ).otherwise(0.0)
+    score = F.greatest(F.lit(10.0), F.least(F.lit(100.0), round_even(F.lit(100.0) - missing_pen - issue_pen, 2)))
+    scores = per_table.select(key, score.alias("score")).withColumn("band", score_band(F.col("score")))
+
+    w_issue = Window.partitionBy(key).orderBy(F.col("sev").desc(), "ordinal", "rule_order")
+    top_issues = issues.withColumn("rank", F.row_number().over(w_issue)).where(F.col("rank") <= top)
+    issue_arrays = top_issues.groupBy(key).agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("rank", "column_name", "rule", "severity"))),
+            lambda r: F.struct(r["column_name"].alias("column_name"), r["rule"].alias("rule"), r["severity"].alias("severity")),
+        ).alias("top_issues")
+    )
+    action = F.when(F.col("rule") == "outliers", "cap_outliers").when(F.col("rule") == "skew", "log_transform")
+    recs = (
+        top_issues.where(action.isNotNull())
+        .groupBy(key, action.alias("action"), "column_name")
+        .agg(F.min("rank").cast("int").alias("seq"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("seq", "action", "column_name"))).alias("recommendations"))
+    )
+    counts = issues.groupBy(key, "column_name").agg(F.count(F.lit(1)).alias("c"))
+    w_col = Window.partitionBy(key).orderBy(F.col("issue_count").desc(), "ordinal")
+    worst = (
+        stats.select(key, "column_name", "ordinal")
+        .join(counts, [key, "column_name"], "left")
+        .withColumn("issue_count", F.coalesce("c", F.lit(0)))
+        .withColumn("rank", F.row_number().over(w_col))
+        .where(F.col("rank") <= top)
+        .groupBy(key)
+        .agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("rank", "column_name"))), lambda r: r["column_name"]).alias(
+                "worst_columns"
+            )
+        )
+    )
+    empty_s = F.array().cast(T.ArrayType(T.StringType()))
+    return (
+        scores.join(worst, key, "left")
+        .join(issue_arrays, key, "left")
+        .join(recs, key, "left")
+        .select(
+            key,
+            "score",
+            "band",
+            F.coalesce("worst_columns", empty_s).alias("worst_columns"),
+            F.coalesce("top_issues", F.array().cast(T.ArrayType(ISSUE_TYPE))).alias("top_issues"),
+            F.coalesce("recommendations", F.array().cast(T.ArrayType(REC_TYPE))).alias("recommendations"),
+        )
+    )

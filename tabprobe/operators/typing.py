@@ -51,7 +51,7 @@ def missing_tokens_to_null(df: DataFrame) -> DataFrame:
 
 def _kind_aggs(i: int, c):
     present = c.isNotNull()
-    is_int = c.rlike(INTEGER_PATTERN) & F.try_cast(c, "bigint").isNotNull()
+    is_int = c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
     is_dec = c.rlike(DECIMAL_PATTERN)
     return [
         F.count_if(present).alias(f"p{i}"),
@@ -103,7 +103,7 @@ def typed_load(df: DataFrame) -> DataFrame:
     for f in base.schema.fields:
         k = kinds[f.name]
         if is_text_type(f.dataType) and k != "string":
-            out.append(F.try_cast(col(f.name), k).alias(f.name))
+            out.append(col(f.name).try_cast(k).alias(f.name))
         else:
             out.append(col(f.name))
     return base.select(*out)
