@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabprobe.operators import cleaning, repair
 from tabprobe.operators.quality import analyze
 from tabprobe.plans.profiling import read_table
-from tabprobe.session import new_output_path
+from tabprobe.session import materialize, new_output_path
 
 
 def staff_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +105,34 @@ def clean_and_score(df: DataFrame, output: str | None = None) -> DataFrame:
 
 def staff_clean_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     return clean_and_score(read_table(spark, data_dir, "staff"), output or new_output_path(spark, "clean-staff"))
+
+
+def score_stages(df: DataFrame) -> DataFrame:
+    """Score a table raw, after default cleaning, and after its own suggested repairs.
+
+    One row per stage (raw, cleaned, repaired): row count, score and the
+    suggestions of that stage. Cleaning is charged for the duplicates it
+    removed; the repairs are the raw stage's suggestions applied in order.
+    """
+    spark = df.sparkSession
+    raw = analyze(df)
+    raw_recs = raw.recommendations().select("seq", "action", "column_name").collect()
+    cleaned = cleaning.clean(df)
+    cleaned_table = materialize(cleaned.table)
+    cleaned_a = analyze(
+        cleaned_table, duplicates_removed=cleaned.duplicates_removed, original_rows=cleaned.rows_before
+    )
+    actions = [repair.Action(r["action"], r["column_name"]) for r in raw_recs]
+    repaired = materialize(repair.apply_recommendations(df, actions))
+    repaired_a = analyze(repaired, duplicates_removed=0)
+
+    def stage(name: str, a) -> DataFrame:
+        return a.global_insights().select(
+            F.lit(name).alias("stage"),
+            F.lit(a.table.rows).cast("bigint").alias("rows"),
+            "score",
+            "recommendations",
+        )
+
+    out = stage("raw", raw).unionByName(stage("cleaned", cleaned_a)).unionByName(stage("repaired", repaired_a))
+    return spark.createDataFrame(out.collect(), out.schema)
