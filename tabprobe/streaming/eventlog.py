@@ -87,13 +87,14 @@ def visible_to(log: DataFrame, uid: int) -> DataFrame:
     return log.where((F.col("owner_id") == F.lit(uid)) | F.col("owner_id").isNull())
 
 
-NEWEST_FIRST = [F.col("timestamp").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    return [F.col("timestamp").desc(), F.col("id").desc()]
 
 
 def log_page(log: DataFrame, uid: int, skip: int = 0, limit: int = 100) -> DataFrame:
     """Positions skip+1 .. skip+limit of the account's feed, newest first; values as stored."""
-    top = top_distinct(visible_to(log, uid), NEWEST_FIRST, "id", skip + limit)
-    w = Window.orderBy(*NEWEST_FIRST)
+    top = top_distinct(visible_to(log, uid), newest_first(), "id", skip + limit)
+    w = Window.orderBy(*newest_first())
     ranked = top.select(F.row_number().over(w).cast("bigint").alias("rank"), *LOG_COLUMNS)
     return ranked.where(F.col("rank") > skip).orderBy("rank")
 
@@ -115,7 +116,7 @@ def latest_events_per_owner(log: DataFrame, subscriptions: DataFrame, k: int = 1
     """
     accounts = subscriptions.select("uid").distinct()
     events = log.select("id", "timestamp", "owner_id")
-    owner_w = Window.partitionBy("owner_id").orderBy(*NEWEST_FIRST)
+    owner_w = Window.partitionBy("owner_id").orderBy(*newest_first())
     owned = (
         events.where(F.col("owner_id").isNotNull())
         .join(accounts, F.col("owner_id") == F.col("uid"), "left_semi")
@@ -124,9 +125,9 @@ def latest_events_per_owner(log: DataFrame, subscriptions: DataFrame, k: int = 1
         .dropDuplicates(["owner_id", "id"])
         .select(F.col("owner_id").alias("uid"), "id", "timestamp")
     )
-    shared = top_distinct(events.where(F.col("owner_id").isNull()), NEWEST_FIRST, "id", k)
+    shared = top_distinct(events.where(F.col("owner_id").isNull()), newest_first(), "id", k)
     everyone = accounts.crossJoin(F.broadcast(shared.select("id", "timestamp")))
-    w = Window.partitionBy("uid").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("uid").orderBy(*newest_first())
     return (
         owned.unionByName(everyone)
         .withColumn("rank", F.row_number().over(w).cast("int"))
