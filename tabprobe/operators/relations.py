@@ -53,17 +53,32 @@ def _batched(df: DataFrame, aggs: list) -> dict:
     return out
 
 
+def _centered(df: DataFrame, cols) -> tuple[dict, dict]:
+    """Finite values shifted by their column mean, and the counts of a first cheap pass.
+
+    Co-moments do not change under a shift, but their floating-point error
+    grows with the magnitude of the values; centring keeps it near the
+    precision of the data.
+    """
+    raw = {c[0]: finite(c[0], c[2]) for c in cols}
+    first = _batched(
+        df,
+        [F.count(F.lit(1)).alias("rows")]
+        + [F.count(raw[c[0]]).alias(f"n{k}") for k, c in enumerate(cols)]
+        + [F.avg(raw[c[0]]).alias(f"a{k}") for k, c in enumerate(cols)],
+    )
+    fin = {c[0]: raw[c[0]] - F.lit(first[f"a{k}"] or 0.0) for k, c in enumerate(cols)}
+    return fin, first
+
+
 def _pearson(df: DataFrame, cols) -> dict:
     """{(x, y): r} over pairwise-finite rows, for every unordered pair.
 
-    One cheap scan counts finite values per column. A pair of columns that are
+    One cheap scan counts finite values per column and finds its mean. A pair of columns that are
     finite on every row needs only ``covar_samp`` and the two column variances;
     other pairs also need the variances over their common rows.
     """
-    fin = {c[0]: finite(c[0], c[2]) for c in cols}
-    counts = _batched(
-        df, [F.count(F.lit(1)).alias("rows")] + [F.count(fin[c[0]]).alias(f"n{k}") for k, c in enumerate(cols)]
-    )
+    fin, counts = _centered(df, cols)
     full = {c[0]: counts[f"n{k}"] == counts["rows"] for k, c in enumerate(cols)}
     aggs = [F.regr_sxx(fin[c[0]], fin[c[0]]).alias(f"m{k}") for k, c in enumerate(cols)]
     pairs = [(ia, ib) for ia in range(len(cols)) for ib in range(ia + 1, len(cols))]
@@ -110,7 +125,7 @@ def correlation_matrix(df: DataFrame, exclude_id: bool = True) -> DataFrame:
 def covariance_matrix(df: DataFrame, exclude_id: bool = False) -> DataFrame:
     """Sample covariance of every ordered pair over pairwise-finite rows, unrounded."""
     cols = _numeric(df, exclude_id)
-    fin = {c[0]: finite(c[0], c[2]) for c in cols}
+    fin, _ = _centered(df, cols)
     pairs = _pairs(cols)
     r = _batched(df, [F.covar_samp(fin[a[0]], fin[b[0]]).alias(f"c{k}") for k, (a, b) in enumerate(pairs)])
     vals = {(a[0], b[0]): r[f"c{k}"] for k, (a, b) in enumerate(pairs)}

@@ -3,13 +3,17 @@
 The plan does not grow with the number of columns:
 
 * pass 1 is one global aggregate over every requested column: counts, mean,
-  sample deviation, skewness, min, max and approximate quantile brackets;
-* pass 2 is one global aggregate that depends on pass 1's literals: z-score
-  outlier counts, the two-value test, the ten histogram bins and the number of
-  values below / inside each quantile bracket;
-* exact quantiles then read only the values inside each bracket, grouped by
-  value, so the driver never holds more than ``max_bracket_rows`` groups per
-  quantile. Brackets that hold too many rows are narrowed again on the subset.
+  sample deviation, skewness, min and max;
+* pass 2 depends on pass 1's literals. Every finite value is tagged with its
+  ten-bin histogram index, a fine bin index (``FINE_BINS`` equal-width bins
+  between min and max), and whether it is a z-score outlier or lies strictly
+  between min and max; one ``groupBy`` on those tags yields the histograms,
+  the outlier and two-value counts, and a fine histogram with exact per-bin
+  min and max. Its size is bounded by columns x bins, whatever the data size;
+* an exact quantile walks the fine histogram to the bin that holds its rank.
+  Binning is monotone, so that bin's [min, max] holds exactly its rows. When
+  the bin holds at most ``max_bracket_rows`` rows, its values are grouped and
+  ranked on the driver; otherwise the bin is split again on its own range.
 
 Only schema-sized results (one row per column) reach the driver.
 """
@@ -24,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.functions import fields, finite, is_missing, is_numeric_type
-from tabprobe.session import collect_one
+from tabprobe.session import collect_one, wide_aggregates
 
-APPROX_ACCURACY = 10000
-"""Accuracy of the bracketing sketch; its rank error is 1 / accuracy."""
+FINE_BINS = 1024
+"""Fine bins per column that locate a quantile's rank before exact selection."""
 
 MAX_BRACKET_ROWS = 100_000
 """Most values one quantile bracket may hold before it is selected exactly."""
@@ -95,13 +99,37 @@ def histogram_edges(lo: float, hi: float, bins: int = HIST_BINS) -> list[float]:
     return [lo + i * width for i in range(bins)] + [hi]
 
 
-def _bin_index(f, edges: list[float]):
-    """Number of inner edges <= x: bins hold their left edge, the last also its right."""
-    return sum((F.when(f >= F.lit(e), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
+def _bin_index(x, edges: list[float]):
+    """Number of inner edges <= x: bins hold their left edge, the last also its right.
+
+    The arithmetic guess floor((x - lo) / width) can be one bin off next to an
+    edge, so it is checked against the exact edge values on both sides.
+    """
+    bins = len(edges) - 1
+    lo, width = edges[0], (edges[-1] - edges[0]) / bins
+    guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    # edge i is lo + i * width, evaluated with the same double operations as histogram_edges
+    upper = F.lit(lo) + (guess + 1).cast("double") * F.lit(width)
+    lower = F.lit(lo) + guess.cast("double") * F.lit(width)
+    return (
+        F.when((guess < bins - 1) & (x >= upper), guess + 1)
+        .when((guess > 0) & (x < lower), guess - 1)
+        .otherwise(guess)
+    )
+
+
+def _fine_bin(x, lo: float, hi: float):
+    """Monotone bin index in [0, FINE_BINS) over [lo, hi]."""
+    if not hi > lo:
+        return F.lit(0)
+    scale = FINE_BINS / (hi - lo)
+    return F.least(F.floor((x - F.lit(lo)) * F.lit(scale)), F.lit(FINE_BINS - 1)).cast("int")
 
 
 @dataclass
 class _Target:
+    """One quantile of one column: the ranks it needs and the bracket that holds them."""
+
     k: int
     p: float
     n: int
@@ -111,18 +139,32 @@ class _Target:
     lo: float = 0.0
     hi: float = 0.0
     below: int = 0
-    le_hi: int = 0
+    inside: int = 0
     value0: float | None = None
     value1: float | None = None
 
-    @property
-    def inside(self) -> int:
-        return self.le_hi - self.below
-
     @property
     def resolved(self) -> bool:
         return self.value0 is not None and self.value1 is not None
 
+    def locate(self, bins: list[tuple[int, int, float, float]], below: int) -> None:
+        """Narrow the bracket to the fine bins (index, count, min, max) that hold both ranks."""
+        cum = below
+        first = last = None
+        start = below
+        for b in sorted(bins):
+            _, c, lo, hi = b
+            if first is None and cum + c > self.i0:
+                first, start = b, cum
+            if cum + c > self.i1:
+                last = b
+                self.inside = cum + c - start
+                break
+            cum += c
+        if first is None or last is None:
+            return
+        self.lo, self.hi, self.below = first[2], last[3], start
+
 
 @dataclass
 class TableStats:
@@ -175,12 +217,8 @@ def profile_numeric(
     if not stats and _missing_out is None:
         return stats
     fin = {s.name: finite(s.name, s.dtype) for s in stats}
-    eps = 1.0 / APPROX_ACCURACY
-    probes: list[float] = []
-    for p in quantiles:
-        probes += [max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)]
 
-    # ---- pass 1: moments and quantile brackets, one aggregate for all columns
+    # ---- pass 1: moments, one global aggregate for all columns
     aggs = [F.count(F.lit(1)).alias("rows")]
     for k, s in enumerate(stats):
         f = fin[s.name]
@@ -193,12 +231,6 @@ def profile_numeric(
             F.skewness(f).alias(f"skew{k}"),
             F.count_if(is_missing(s.name, s.dtype)).alias(f"miss{k}"),
         ]
-        if probes:
-            aggs.append(
-                F.percentile_approx(f, F.array(*[F.lit(p) for p in probes]), APPROX_ACCURACY).alias(
-                    f"pa{k}"
-                )
-            )
     if _missing_out is not None:
         aggs += [
             F.count_if(is_missing(f.name, f.dataType)).alias(f"allmiss{i}") for i, f in fields(df)
@@ -217,63 +249,72 @@ def profile_numeric(
         s.min, s.max, s.skew_pop = r1[f"min{k}"], r1[f"max{k}"], r1[f"skew{k}"]
         if s.n > 0 and histogram:
             s.edges = histogram_edges(s.min, s.max)
-        for j, p in enumerate(quantiles):
+        for p in quantiles:
             if s.n == 0:
                 s.quantiles[p] = None
                 continue
             pos = p * (s.n - 1)
             i0 = math.floor(pos)
             i1 = min(i0 + 1, s.n - 1) if pos > i0 else i0
-            t = _Target(k, p, s.n, i0, i1, pos - i0)
-            approx = r1[f"pa{k}"]
-            t.lo = approx[2 * j] if probes[2 * j] > 0 else s.min
-            t.hi = approx[2 * j + 1] if probes[2 * j + 1] < 1 else s.max
-            if t.lo > t.hi:
-                t.lo, t.hi = s.min, s.max
-            targets.append(t)
-
-    # ---- pass 2: everything that depends on pass 1
-    aggs = []
-    for k, s in enumerate(stats):
-        if s.n == 0:
-            continue
-        f = fin[s.name]
-        if outliers and s.std:
-            dev = F.abs((f - F.lit(s.mean)) / F.lit(s.std))
-            aggs.append(F.count_if(dev > F.lit(z)).alias(f"out{k}"))
-        if two_value:
-            aggs.append(F.count_if((f > F.lit(s.min)) & (f < F.lit(s.max))).alias(f"btw{k}"))
-        if histogram:
-            b = _bin_index(f, s.edges)
-            aggs += [F.count_if(f.isNotNull() & (b == j)).alias(f"h{k}_{j}") for j in range(HIST_BINS)]
-    for ti, t in enumerate(targets):
-        f = fin[stats[t.k].name]
-        aggs += [
-            F.count_if(f < F.lit(t.lo)).alias(f"lt{ti}"),
-            F.count_if(f <= F.lit(t.hi)).alias(f"le{ti}"),
-        ]
-    if aggs:
-        r2 = collect_one(df.agg(*aggs)).asDict()
-        for k, s in enumerate(stats):
-            if s.n == 0:
-                continue
-            if outliers:
-                s.outliers = r2.get(f"out{k}", 0) if s.std else 0
-            if two_value:
-                s.between = r2[f"btw{k}"]
+            targets.append(_Target(k, p, s.n, i0, i1, pos - i0, s.min, s.max, 0, s.n))
+
+    # ---- pass 2: one grouped pass over tags that depend on pass 1
+    live = [(k, s) for k, s in enumerate(stats) if s.n > 0]
+    quant_cols = {t.k for t in targets}
+    if live and (histogram or outliers or two_value or quant_cols):
+        values = df.select(*[fin[s.name].alias(f"v{k}") for k, s in live])
+        tags, parts = [], []
+        for k, s in live:
+            f = F.col(f"v{k}")
+            hb = _bin_index(f, s.edges) if histogram else F.lit(0)
+            fb = _fine_bin(f, s.min, s.max) if k in quant_cols else F.lit(0)
+            if outliers and s.std:
+                of = F.abs((f - F.lit(s.mean)) / F.lit(s.std)) > F.lit(z)
+            else:
+                of = F.lit(False)
+            mf = (f > F.lit(s.min)) & (f < F.lit(s.max)) if two_value else F.lit(False)
+            tags += [f, hb.cast("int").alias(f"h{k}"), fb.alias(f"b{k}"), of.alias(f"o{k}"), mf.alias(f"m{k}")]
+            parts.append(
+                F.struct(
+                    F.lit(k).alias("k"),
+                    F.col(f"v{k}").alias("x"),
+                    F.col(f"h{k}").alias("h"),
+                    F.col(f"b{k}").alias("b"),
+                    F.col(f"o{k}").alias("o"),
+                    F.col(f"m{k}").alias("m"),
+                )
+            )
+        with wide_aggregates(df.sparkSession):
+            groups = (
+                values.select(*tags)
+                .select(F.inline(F.array(*parts)))
+                .where(F.col("x").isNotNull())
+                .groupBy("k", "h", "b", "o", "m")
+                .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+                .collect()
+            )
+        fine: dict[int, dict[int, list]] = {}
+        for k, s in live:
+            s.hist = [0] * HIST_BINS if histogram else None
+            s.outliers = 0 if outliers else None
+            s.between = 0 if two_value else None
+        for g in groups:
+            s = stats[g["k"]]
+            c = g["c"]
             if histogram:
-                s.hist = [r2[f"h{k}_{j}"] for j in range(HIST_BINS)]
-        for ti, t in enumerate(targets):
-            t.below, t.le_hi = r2[f"lt{ti}"], r2[f"le{ti}"]
-            s = stats[t.k]
-            if t.below > t.i0:
-                t.lo, t.below = s.min, 0
-            if t.le_hi < t.i1 + 1:
-                t.hi, t.le_hi = s.max, s.n
-    elif outliers:
-        for s in stats:
-            if s.n:
-                s.outliers = 0
+                s.hist[g["h"]] += c
+            if outliers and g["o"]:
+                s.outliers += c
+            if two_value and g["m"]:
+                s.between += c
+            if g["k"] in quant_cols:
+                acc = fine.setdefault(g["k"], {}).setdefault(g["b"], [0, g["lo"], g["hi"]])
+                acc[0] += c
+                acc[1] = min(acc[1], g["lo"])
+                acc[2] = max(acc[2], g["hi"])
+        for t in targets:
+            bins = [(b, v[0], v[1], v[2]) for b, v in fine.get(t.k, {}).items()]
+            t.locate(bins, 0)
 
     _resolve_quantiles(df, stats, fin, targets, max_bracket_rows)
     for t in targets:
@@ -288,13 +329,12 @@ def profile_numeric(
 
 def _resolve_quantiles(df, stats, fin, targets: list[_Target], max_rows: int) -> None:
     """Find the values at ranks i0 and i1 of every target exactly."""
-    for _ in range(8):
+    for _ in range(16):
         open_ = [t for t in targets if not t.resolved]
         for t in open_:
             if t.lo == t.hi:
                 t.value0 = t.value1 = t.lo
-        open_ = [t for t in open_ if not t.resolved]
-        wide = [t for t in open_ if t.inside > max_rows]
+        wide = [t for t in open_ if not t.resolved and t.inside > max_rows]
         if not wide:
             break
         _narrow(df, stats, fin, wide)
@@ -333,34 +373,27 @@ def _value_at(vals: list[tuple[float, int]], start: int, rank: int) -> float | N
 
 
 def _narrow(df, stats, fin, wide: list[_Target]) -> None:
-    """Shrink brackets that hold too many rows, sketching only the bracketed subset."""
-    eps = 1.0 / APPROX_ACCURACY
-    aggs = []
+    """Split brackets that hold too many rows into fine bins of their own range."""
+    parts = []
     for ti, t in enumerate(wide):
         f = fin[stats[t.k].name]
-        sub = F.when((f >= F.lit(t.lo)) & (f <= F.lit(t.hi)), f)
-        m = t.inside
-        plo = max(0.0, (t.i0 - t.below + 1) / m - 3 * eps)
-        phi = min(1.0, (t.i1 - t.below + 1) / m + 3 * eps)
-        aggs.append(F.percentile_approx(sub, F.array(F.lit(plo), F.lit(phi)), APPROX_ACCURACY).alias(f"pa{ti}"))
-    r = collect_one(df.agg(*aggs))
-    new = []
-    for ti, t in enumerate(wide):
-        lo, hi = r[f"pa{ti}"]
-        new.append((max(lo, t.lo), min(hi, t.hi)))
-    aggs = []
-    for ti, t in enumerate(wide):
-        f = fin[stats[t.k].name]
-        lo, hi = new[ti]
-        aggs += [F.count_if(f < F.lit(lo)).alias(f"lt{ti}"), F.count_if(f <= F.lit(hi)).alias(f"le{ti}")]
-    r = collect_one(df.agg(*aggs))
+        inside = (f >= F.lit(t.lo)) & (f <= F.lit(t.hi))
+        parts.append(
+            F.when(inside, F.struct(F.lit(ti).alias("t"), f.alias("x"), _fine_bin(f, t.lo, t.hi).alias("b")))
+        )
+    groups = (
+        df.select(F.explode(F.array(*parts)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("e.*")
+        .groupBy("t", "b")
+        .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        .collect()
+    )
+    bins: dict[int, list] = {}
+    for g in groups:
+        bins.setdefault(g["t"], []).append((g["b"], g["c"], g["lo"], g["hi"]))
     for ti, t in enumerate(wide):
-        lo, hi = new[ti]
-        below, le = r[f"lt{ti}"], r[f"le{ti}"]
-        if below <= t.i0 and lo <= hi:
-            t.lo, t.below = lo, below
-        if le >= t.i1 + 1 and lo <= hi:
-            t.hi, t.le_hi = hi, le
+        t.locate(bins.get(ti, []), t.below)
 
 
 def _distinct_counts(df, stats, fin) -> None:

@@ -136,3 +136,8 @@ def score_stages(df: DataFrame) -> DataFrame:
 
     out = stage("raw", raw).unionByName(stage("cleaned", cleaned_a)).unionByName(stage("repaired", repaired_a))
     return spark.createDataFrame(out.collect(), out.schema)
+
+
+def staff_drop_column(spark: SparkSession, data_dir: str, column: str = "notes") -> DataFrame:
+    """Staff without the column named exactly ``column``; an unknown name changes nothing."""
+    return repair.drop_column(read_table(spark, data_dir, "staff"), column)
