@@ -231,14 +231,14 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
 def feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The activity feed as a stream of new Parquet files, with the log's schema.
 
-    ``source`` is a folder, or ``folder/pattern`` when its last part holds a
-    glob or names a ``.parquet`` file; only matching files are read.
+    ``source`` is a folder, a glob over folders, or ``folder/name.parquet``
+    to follow one file name inside a folder.
     """
     r = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, last = source.rstrip("/").rpartition("/")
-    if folder and (last.endswith(".parquet") or any(ch in last for ch in "*?[")):
+    if folder and last.endswith(".parquet") and not any(ch in last for ch in "*?["):
         return r.option("pathGlobFilter", last).parquet(folder)
     return r.parquet(source)
 
