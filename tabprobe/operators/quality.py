@@ -1,27 +1,30 @@
 """Column rules, the quality score, rankings and repair suggestions.
 
-Everything here runs on a statistics table with one row per column, built
-once by :func:`analyze` from a fixed number of scans of the data. Rules are
-plain Spark expressions (``array`` of ``when`` structs, then ``inline``), so
-the thresholds stay visible in the plan and the same code serves every table.
+The statistics of a table's numeric columns (one struct per column, built
+from a fixed number of scans by :mod:`tabprobe.operators.stats`) are held as
+an array in one row. Rules, the score, the rankings and the suggestions are
+then Spark higher-order-function expressions over that array
+(``transform``, ``filter``, ``sort_array``, ``slice``): one projection, no
+shuffle. :func:`grouped_quality` applies the very same expressions to one row
+per table, so thousands of tables are scored in one grouped job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.config import DEFAULT, Thresholds
-from tabprobe.functions import numeric_columns, round_even
+from tabprobe.functions import numeric_columns
 from tabprobe.operators.stats import TableStats, profile_table
 from tabprobe.operators.summary import BIN_TYPE, SUMMARY_SCHEMA, bins_of, summary_row
 
-SEVERITY_RANK = {"critical": 3, "warning": 2, "info": 1}
+TOP = 3
 
-STATS_SCHEMA = T.StructType(
+STAT_TYPE = T.StructType(
     [
         T.StructField("column_name", T.StringType()),
         T.StructField("ordinal", T.IntegerType()),
@@ -50,82 +53,138 @@ REC_TYPE = T.StructType(
     ]
 )
 
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("cols", T.ArrayType(STAT_TYPE)),
+        T.StructField("rows", T.LongType()),
+        T.StructField("missing_cells", T.LongType()),
+        T.StructField("cells", T.LongType()),
+        T.StructField("duplicates_removed", T.LongType()),
+        T.StructField("original_rows", T.LongType()),
+    ]
+)
+
+
+def score_band(score: Column) -> Column:
+    """green above 80, yellow above 50, red otherwise."""
+    return F.when(score > 80, "green").when(score > 50, "yellow").otherwise("red")
+
+
+def _d(x: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"{float(x)!r}D"
+
 
-def _rule(order: int, name: str, severity: str, cond, direction, message):
-    return F.when(
-        cond,
-        F.struct(
-            F.lit(order).alias("rule_order"),
-            F.lit(name).alias("rule"),
-            F.lit(severity).alias("severity"),
-            direction.cast("string").alias("direction"),
-            message.cast("string").alias("message"),
-        ),
+def _finding(order: int, rule: str, severity: str, direction: str, message: str) -> str:
+    return (
+        "named_struct('column_name', c.column_name, 'ordinal', c.ordinal, "
+        f"'rule_order', {order}, 'rule', '{rule}', 'severity', '{severity}', "
+        f"'direction', CAST({direction} AS STRING), 'message', CAST({message} AS STRING))"
     )
 
 
-def insights_from_stats(stats: DataFrame, thresholds: Thresholds = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Rule findings from a statistics table (one row per numeric column).
+def column_rules_sql(thresholds: Thresholds = DEFAULT) -> str:
+    """SQL for the findings of every column struct ``c`` in ``cols``, in rule order.
 
-    Rules are tried in order on finite values: ``no_data`` and
-    ``near_constant`` stop the column; ``skew``, ``outliers`` and ``low_cv``
-    can fire together.
+    ``no_data`` and ``near_constant`` stop the column; ``skew`` (warning),
+    ``outliers`` (critical) and ``low_cv`` (info) can fire together.
     """
-    n, skew, pct = F.col("n"), F.col("skewness"), F.col("outlier_pct")
-    mean, std = F.col("mean"), F.col("std")
-    live = (n > 0) & ~F.col("near_constant")
-    direction = F.when(skew > 0, "right").when(skew < 0, "left")
-    none = F.lit(None)
-    rules = F.array(
-        _rule(1, "no_data", "info", n == 0, none, F.lit("No finite values to analyse")),
-        _rule(
-            2,
-            "near_constant",
-            "info",
-            (n > 0) & F.col("near_constant"),
-            none,
-            F.lit("Constant, or holds at most two distinct values"),
-        ),
-        _rule(
-            3,
-            "skew",
-            "warning",
-            live & (F.abs(skew) > F.lit(thresholds.skew)),
-            direction,
-            F.format_string("Skewed to the %s (skewness %.2f)", direction, skew),
-        ),
-        _rule(
-            4,
-            "outliers",
-            "critical",
-            live & (pct > F.lit(thresholds.outlier_pct)),
-            none,
-            F.format_string(
-                "%d values (%.1f%%) lie more than %s standard deviations from the mean",
-                F.col("outliers"),
-                pct,
-                F.lit(f"{thresholds.z:g}"),
-            ),
-        ),
-        _rule(
-            5,
-            "low_cv",
-            "info",
-            live & (mean != 0) & (F.try_divide(std, F.abs(mean)) < F.lit(thresholds.low_cv)),
-            none,
-            F.lit("Values barely vary relative to their mean"),
-        ),
+    live = "c.n > 0 AND NOT c.near_constant"
+    direction = "CASE WHEN c.skewness > 0 THEN 'right' WHEN c.skewness < 0 THEN 'left' END"
+    z = f"{thresholds.z:g}"
+    outlier_msg = (
+        "format_string('%d values (%.1f%%) lie more than " + z + " standard deviations from the mean', "
+        "c.outliers, c.outlier_pct)"
     )
-    return stats.select(
-        *keys, "column_name", "ordinal", F.inline(F.filter(rules, lambda r: r.isNotNull()))
+    rules = [
+        f"CASE WHEN c.n = 0 THEN {_finding(1, 'no_data', 'info', 'NULL', repr('No finite values to analyse'))} END",
+        "CASE WHEN c.n > 0 AND c.near_constant THEN "
+        f"{_finding(2, 'near_constant', 'info', 'NULL', repr('Constant, or holds at most two distinct values'))} END",
+        f"CASE WHEN {live} AND abs(c.skewness) > {_d(thresholds.skew)} THEN "
+        f"{_finding(3, 'skew', 'warning', direction, f'format_string({chr(39)}Skewed to the %s (skewness %.2f){chr(39)}, {direction}, c.skewness)')} END",
+        f"CASE WHEN {live} AND c.outlier_pct > {_d(thresholds.outlier_pct)} THEN "
+        f"{_finding(4, 'outliers', 'critical', 'NULL', outlier_msg)} END",
+        f"CASE WHEN {live} AND c.mean != 0 AND try_divide(c.std, abs(c.mean)) < {_d(thresholds.low_cv)} THEN "
+        f"{_finding(5, 'low_cv', 'info', 'NULL', repr('Values barely vary relative to their mean'))} END",
+    ]
+    return "flatten(transform(cols, c -> filter(array(" + ", ".join(rules) + "), x -> x IS NOT NULL)))"
+
+
+SEVERITY_SQL = "CASE {0} WHEN 'critical' THEN 3 WHEN 'warning' THEN 2 WHEN 'info' THEN 1 ELSE 0 END"
+
+
+def verdict_frame(base: DataFrame, thresholds: Thresholds = DEFAULT, keys: tuple[str, ...] = (), top: int = TOP) -> DataFrame:
+    """Judge rows holding ``VERDICT_SCHEMA`` fields (``cols`` and the counts).
+
+    Adds: issues, critical, warning, info, the three penalties, score, band,
+    top (ranked issues), worst (ranked columns with their issue counts) and
+    recs (suggestions). Each intermediate array is its own projection step,
+    so no expression is evaluated twice; each step is SQL text, parsed once.
+    """
+    step1 = base.select(
+        *keys, "cols", "rows", "missing_cells", "cells", "duplicates_removed", "original_rows"
+    ).selectExpr("*", f"{column_rules_sql(thresholds)} AS issues")
+    step2 = step1.selectExpr(
+        "*",
+        "CAST(size(filter(issues, i -> i.severity = 'critical')) AS INT) AS critical",
+        "CAST(size(filter(issues, i -> i.severity = 'warning')) AS INT) AS warning",
+        "CAST(size(filter(issues, i -> i.severity = 'info')) AS INT) AS info",
+        "transform(slice(sort_array(transform(issues, i -> named_struct("
+        f"'a', -{SEVERITY_SQL.format('i.severity')}, 'b', i.ordinal, 'c', i.rule_order, 'i', i))), 1, {top}), "
+        "r -> r.i) AS top",
+        "transform(slice(sort_array(transform(cols, c -> named_struct("
+        "'a', -size(filter(issues, i -> i.column_name = c.column_name)), 'b', c.ordinal, 'column_name', c.column_name))), "
+        f"1, {top}), w -> named_struct('column_name', w.column_name, 'issue_count', CAST(-w.a AS INT))) AS worst",
     )
+    step3 = step2.selectExpr(
+        "*",
+        "CASE WHEN cells > 0 THEN least(100.0D * missing_cells / cells, 40.0D) ELSE 0.0D END AS missing_penalty",
+        "CASE WHEN original_rows > 0 THEN least(40.0D * duplicates_removed / original_rows, 20.0D) ELSE 0.0D END "
+        "AS duplicate_penalty",
+        "CASE WHEN size(cols) > 0 THEN CAST(least(15 * critical + 5 * warning + 2 * info, 50) AS DOUBLE) ELSE 0.0D END "
+        "AS issue_penalty",
+        "filter(transform(top, (i, k) -> named_struct('seq', CAST(k + 1 AS INT), "
+        "'action', CASE i.rule WHEN 'outliers' THEN 'cap_outliers' WHEN 'skew' THEN 'log_transform' END, "
+        "'column_name', i.column_name, "
+        "'reason', CASE i.rule WHEN 'outliers' THEN 'Clip extreme values to the quartile fences' "
+        "ELSE 'Compress a long tail with ln(1 + x)' END)), r -> r.action IS NOT NULL) AS candidates",
+    )
+    return step3.selectExpr(
+        "*",
+        "greatest(10.0D, least(100.0D, "
+        "rint((100.0D - missing_penalty - duplicate_penalty - issue_penalty) * 100.0D) / 100.0D + 0.0D)) AS score",
+        "filter(candidates, (r, k) -> NOT exists(slice(candidates, 1, k), "
+        "p -> p.action = r.action AND p.column_name = r.column_name)) AS recs",
+    ).withColumn("band", score_band(F.col("score")))
+
+
+def global_columns() -> list:
+    """score, band, worst_columns, top_issues and recommendations from a verdict row."""
+    return [
+        "score",
+        "band",
+        F.transform("worst", lambda w: w["column_name"]).cast(T.ArrayType(T.StringType())).alias("worst_columns"),
+        F.transform(
+            "top",
+            lambda i: F.struct(i["column_name"].alias("column_name"), i["rule"].alias("rule"), i["severity"].alias("severity")),
+        )
+        .cast(T.ArrayType(ISSUE_TYPE))
+        .alias("top_issues"),
+        F.transform(
+            "recs",
+            lambda r: F.struct(r["seq"].alias("seq"), r["action"].alias("action"), r["column_name"].alias("column_name")),
+        )
+        .cast(T.ArrayType(REC_TYPE))
+        .alias("recommendations"),
+    ]
 
 
 @dataclass
 class Analysis:
     """Statistics of one table and everything derived from them.
 
-    Build it with :func:`analyze`; every method returns a small DataFrame.
+    Build it with :func:`analyze`. Every method returns a small DataFrame
+    derived from one verdict row; none of them scans the data again.
     """
 
     table: TableStats
@@ -134,182 +193,90 @@ class Analysis:
     original_rows: int
     spark: object
 
-    # ------------------------------------------------------------ base tables
-
     @property
     def candidates(self):
         return [s for s in self.table.numeric if s.name.lower() != "id"]
 
-    def stats_frame(self) -> DataFrame:
-        rows = [
-            (
-                s.name,
-                s.ordinal,
-                s.n,
-                s.mean,
-                s.std,
-                s.skewness,
-                s.outliers,
-                s.outlier_pct,
-                s.near_constant,
-            )
+    def stats_rows(self) -> list[tuple]:
+        return [
+            (s.name, s.ordinal, s.n, s.mean, s.std, s.skewness, s.outliers, s.outlier_pct, s.near_constant)
             for s in self.candidates
         ]
-        return self.spark.createDataFrame(rows, STATS_SCHEMA)
+
+    def verdict(self) -> DataFrame:
+        t = self.table
+        row = (self.stats_rows(), t.rows, t.missing_cells, t.cells, self.duplicates_removed, self.original_rows)
+        base = self.spark.createDataFrame([row], VERDICT_SCHEMA)
+        return verdict_frame(base, self.thresholds)
 
     def insights(self) -> DataFrame:
         """column_name, ordinal, rule_order, rule, severity, direction, message."""
-        return insights_from_stats(self.stats_frame(), self.thresholds)
-
-    # ------------------------------------------------------------ score
+        return self.verdict().select(F.inline("issues"))
 
     def score(self) -> DataFrame:
         """One row with the three capped penalties and the score; none for an empty table."""
-        t = self.table
-        sev = F.col("severity")
-        counts = self.insights().agg(
-            F.count_if(sev == "critical").cast("int").alias("critical"),
-            F.count_if(sev == "warning").cast("int").alias("warning"),
-            F.count_if(sev == "info").cast("int").alias("info"),
-        )
-        has_numeric = bool(self.candidates)
-        missing_pen = min(100.0 * t.missing_cells / t.cells, 40.0) if t.cells else 0.0
-        dup_pen = (
-            min(40.0 * self.duplicates_removed / self.original_rows, 20.0) if self.original_rows else 0.0
-        )
-        issue = F.least(15 * F.col("critical") + 5 * F.col("warning") + 2 * F.col("info"), F.lit(50))
-        issue_pen = issue.cast("double") if has_numeric else F.lit(0.0)
-        raw = F.lit(100.0) - F.lit(missing_pen) - F.lit(dup_pen) - F.col("issue_penalty")
-        return (
-            counts.where(F.lit(t.rows > 0))
-            .select(
-                F.lit(t.missing_cells).cast("bigint").alias("missing_cells"),
-                F.lit(t.cells).cast("bigint").alias("cells"),
-                "critical",
-                "warning",
-                "info",
-                F.lit(missing_pen).alias("missing_penalty"),
-                F.lit(dup_pen).alias("duplicate_penalty"),
-                issue_pen.alias("issue_penalty"),
-            )
-            .withColumn("score", F.greatest(F.lit(10.0), F.least(F.lit(100.0), round_even(raw, 2))))
+        return self.verdict().where(F.col("rows") > 0).select(
+            F.col("missing_cells").cast("bigint").alias("missing_cells"),
+            F.col("cells").cast("bigint").alias("cells"),
+            "critical",
+            "warning",
+            "info",
+            "missing_penalty",
+            "duplicate_penalty",
+            "issue_penalty",
+            "score",
         )
 
     def band(self) -> DataFrame:
-        return self.score().select("score", score_band(F.col("score")).alias("band"))
-
-    # ------------------------------------------------------------ rankings
-
-    def top_issues(self, k: int = 3) -> DataFrame:
-        """The k most severe findings: severity, then column order, then rule order."""
-        rank = F.create_map(*[F.lit(x) for kv in SEVERITY_RANK.items() for x in kv])[F.col("severity")]
-        order = [rank.desc(), F.col("ordinal"), F.col("rule_order")]
-        top = self.insights().orderBy(*order).limit(k)
-        w = Window.orderBy(F.col("sev_rank").desc(), "ordinal", "rule_order")
-        return (
-            top.withColumn("sev_rank", rank)
-            .select(
-                F.row_number().over(w).cast("int").alias("rank"),
-                "column_name",
-                "rule",
-                "severity",
-                "ordinal",
-                "rule_order",
-            )
+        return self.verdict().where(F.col("rows") > 0).select("score", "band")
+
+    def top_issues(self) -> DataFrame:
+        """Findings ranked by severity, then column order, then rule order (at most three)."""
+        return self.verdict().select(F.posexplode("top").alias("p", "i")).select(
+            (F.col("p") + 1).cast("int").alias("rank"),
+            F.col("i.column_name").alias("column_name"),
+            F.col("i.rule").alias("rule"),
+            F.col("i.severity").alias("severity"),
+            F.col("i.ordinal").alias("ordinal"),
+            F.col("i.rule_order").alias("rule_order"),
         )
 
-    def most_problematic(self, k: int = 3) -> DataFrame:
-        """The k numeric columns with the most findings; ties go to the earlier column."""
-        counts = self.insights().groupBy("column_name").agg(F.count(F.lit(1)).alias("c"))
-        ranked = (
-            self.stats_frame()
-            .join(counts, "column_name", "left")
-            .select("column_name", "ordinal", F.coalesce("c", F.lit(0)).cast("int").alias("issue_count"))
-            .orderBy(F.col("issue_count").desc(), "ordinal")
-            .limit(k)
+    def most_problematic(self) -> DataFrame:
+        """The three numeric columns with the most findings; ties go to the earlier column."""
+        return self.verdict().select(F.posexplode("worst").alias("p", "w")).select(
+            (F.col("p") + 1).cast("int").alias("rank"),
+            F.col("w.column_name").alias("column_name"),
+            F.col("w.issue_count").alias("issue_count"),
         )
-        w = Window.orderBy(F.col("issue_count").desc(), "ordinal")
-        return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "column_name", "issue_count")
 
     def recommendations(self) -> DataFrame:
         """cap_outliers for an outlier issue, log_transform for skew, from the top issues."""
-        action = F.when(F.col("rule") == "outliers", "cap_outliers").when(
-            F.col("rule") == "skew", "log_transform"
-        )
-        reason = (
-            F.when(F.col("rule") == "outliers", F.lit("Clip extreme values to the quartile fences"))
-            .otherwise(F.lit("Compress a long tail with ln(1 + x)"))
-        )
-        return (
-            self.top_issues()
-            .select(F.col("rank").alias("seq"), action.alias("action"), "column_name", reason.alias("reason"))
-            .where(F.col("action").isNotNull())
-            .groupBy("action", "column_name")
-            .agg(F.min(F.struct("seq", "reason")).alias("first"))
-            .select(F.col("first.seq").alias("seq"), "action", "column_name", F.col("first.reason").alias("reason"))
-            .orderBy("seq")
-        )
+        return self.verdict().select(F.inline("recs"))
 
     def global_insights(self) -> DataFrame:
         """score, band, worst_columns, top_issues and recommendations in one row."""
-        worst = self.most_problematic().agg(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("rank", "column_name"))), lambda x: x["column_name"]
-            ).alias("worst_columns")
-        )
-        top = self.top_issues().agg(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("rank", "column_name", "rule", "severity"))),
-                lambda x: F.struct(
-                    x["column_name"].alias("column_name"), x["rule"].alias("rule"), x["severity"].alias("severity")
-                ),
-            ).alias("top_issues")
-        )
-        recs = self.recommendations().agg(
-            F.sort_array(F.collect_list(F.struct("seq", "action", "column_name"))).alias("recommendations")
-        )
-        return (
-            self.band()
-            .crossJoin(worst)
-            .crossJoin(top)
-            .crossJoin(recs)
-            .select(
-                "score",
-                "band",
-                F.col("worst_columns").cast(T.ArrayType(T.StringType())),
-                F.col("top_issues").cast(T.ArrayType(ISSUE_TYPE)),
-                F.col("recommendations").cast(T.ArrayType(REC_TYPE)),
-            )
-        )
+        return self.verdict().where(F.col("rows") > 0).select(*global_columns())
+
+    def summary(self) -> dict:
+        """The verdict as plain Python values (one small action)."""
+        return self.verdict().collect()[0].asDict(recursive=True)
 
     def univariate_report(self) -> DataFrame:
         """Summary, ten bins and fired rules for every numeric column with a finite value."""
-        summary_schema = T.StructType(
-            SUMMARY_SCHEMA.fields + [T.StructField("bins", T.ArrayType(BIN_TYPE))]
+        issues: dict[str, list] = {}
+        for i in sorted(self.summary()["issues"], key=lambda i: i["rule_order"]):
+            issues.setdefault(i["column_name"], []).append((i["rule"], i["severity"]))
+        issue_type = T.StructType([T.StructField("rule", T.StringType()), T.StructField("severity", T.StringType())])
+        schema = T.StructType(
+            SUMMARY_SCHEMA.fields
+            + [T.StructField("bins", T.ArrayType(BIN_TYPE)), T.StructField("issues", T.ArrayType(issue_type))]
         )
         rows = [
-            (*summary_row(s), [(b[0], b[3], b[4]) for b in bins_of(s)])
+            (*summary_row(s), [(b[0], b[3], b[4]) for b in bins_of(s)], issues.get(s.name, []))
             for s in self.candidates
             if s.n > 0
         ]
-        summary = self.spark.createDataFrame(rows, summary_schema)
-        issues = self.insights().groupBy("column_name").agg(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("rule_order", "rule", "severity"))),
-                lambda x: F.struct(x["rule"].alias("rule"), x["severity"].alias("severity")),
-            ).alias("issues")
-        )
-        empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("rule", T.StringType()), T.StructField("severity", T.StringType())])))
-        return (
-            summary.join(issues, "column_name", "left")
-            .select(*[c.name for c in summary_schema.fields], F.coalesce("issues", empty).alias("issues"))
-            .orderBy("ordinal")
-        )
-
-
-def score_band(score) -> object:
-    """green above 80, yellow above 50, red otherwise."""
-    return F.when(score > 80, "green").when(score > 50, "yellow").otherwise("red")
+        return self.spark.createDataFrame(rows, schema)
 
 
 def analyze(
@@ -334,29 +301,23 @@ def analyze(
     return Analysis(table, thresholds, duplicates_removed, original_rows, df.sparkSession)
 
 
-def severity_rank(sev) -> object:
-    return F.when(sev == "critical", 3).when(sev == "warning", 2).when(sev == "info", 1).otherwise(0)
-
-
 def grouped_quality(
     cells: DataFrame,
     sizes: DataFrame,
     key: str = "table_id",
     thresholds: Thresholds = DEFAULT,
-    top: int = 3,
 ) -> DataFrame:
     """Score many tables at once from one long table of text cells.
 
     ``cells`` holds ``(key, column_ordinal, column_name, value)``; ``sizes``
     holds ``(key, rows, columns)``. A column is numeric when every present
     value is a decimal number, as a CSV load decides; ``id`` is left out of
-    the rules. Statistics, rules, rankings and the score are grouped
-    aggregates and per-table windows, so the job does not grow with the
-    number of tables on the driver.
+    the rules. Statistics are grouped aggregates per (table, column); each
+    table's column statistics are then gathered into one row, at most one
+    struct per column, and judged with the same expressions as one table.
 
     Returns one row per table with rows > 0: score, band, worst_columns,
-    top_issues and recommendations, as :meth:`Analysis.global_insights` does
-    for a single table.
+    top_issues and recommendations.
     """
     from tabprobe.operators.typing import DECIMAL_PATTERN
 
@@ -388,95 +349,38 @@ def grouped_quality(
         )
     )
     n = F.col("n")
-    stats = (
+    outl = F.coalesce("outliers", F.lit(0)).cast("bigint")
+    stat = F.struct(
+        F.col("column_name").alias("column_name"),
+        F.col("column_ordinal").cast("int").alias("ordinal"),
+        F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
+        F.col("mean").alias("mean"),
+        F.col("std").alias("std"),
+        F.when((n >= 3) & F.col("g1").isNotNull(), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skewness"),
+        outl.alias("outliers"),
+        F.when(n > 0, F.lit(100.0) * outl / n).alias("outlier_pct"),
+        ((n > 0) & ((F.col("std") == 0) | (F.coalesce("between", F.lit(0)) == 0))).alias("near_constant"),
+    )
+    per_table_cols = (
         numeric.join(moments, gk, "left")
         .join(second, gk, "left")
-        .select(
-            key,
-            "column_name",
-            F.col("column_ordinal").alias("ordinal"),
-            F.coalesce(n, F.lit(0)).alias("n"),
-            "mean",
-            "std",
-            F.when(
-                (n >= 3) & F.col("g1").isNotNull(),
-                F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2),
-            ).alias("skewness"),
-            F.coalesce("outliers", F.lit(0)).alias("outliers"),
-            F.when(n > 0, F.lit(100.0) * F.coalesce("outliers", F.lit(0)) / n).alias("outlier_pct"),
-            ((n > 0) & ((F.col("std") == 0) | (F.coalesce("between", F.lit(0)) == 0))).alias("near_constant"),
-        )
-    )
-    issues = insights_from_stats(stats, thresholds, keys=(key,)).withColumn("sev", severity_rank(F.col("severity")))
-    sev = F.col("severity")
-    per_table = (
-        sizes.where(F.col("rows") > 0)
-        .join(info.groupBy(key).agg(F.sum("missing").alias("missing_cells")), key, "left")
-        .join(
-            issues.groupBy(key).agg(
-                F.count_if(sev == "critical").alias("critical"),
-                F.count_if(sev == "warning").alias("warning"),
-                F.count_if(sev == "info").alias("info"),
-            ),
-            key,
-            "left",
-        )
-        .join(numeric.groupBy(key).agg(F.count(F.lit(1)).alias("numeric")), key, "left")
-    )
-    cells_n = F.col("rows") * F.col("columns")
-    missing_pen = F.when(cells_n > 0, F.least(F.lit(100.0) * F.coalesce("missing_cells", F.lit(0)) / cells_n, F.lit(40.0))).otherwise(0.0)
-    issue_pen = F.when(
-        F.coalesce("numeric", F.lit(0)) > 0,
-        F.least(
-            15 * F.coalesce("critical", F.lit(0)) + 5 * F.coalesce("warning", F.lit(0)) + 2 * F.coalesce("info", F.lit(0)),
-            F.lit(50),
-        ).cast("double"),
-    ).otherwise(0.0)
-    score = F.greatest(F.lit(10.0), F.least(F.lit(100.0), round_even(F.lit(100.0) - missing_pen - issue_pen, 2)))
-    scores = per_table.select(key, score.alias("score")).withColumn("band", score_band(F.col("score")))
-
-    w_issue = Window.partitionBy(key).orderBy(F.col("sev").desc(), "ordinal", "rule_order")
-    top_issues = issues.withColumn("rank", F.row_number().over(w_issue)).where(F.col("rank") <= top)
-    issue_arrays = top_issues.groupBy(key).agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("rank", "column_name", "rule", "severity"))),
-            lambda r: F.struct(r["column_name"].alias("column_name"), r["rule"].alias("rule"), r["severity"].alias("severity")),
-        ).alias("top_issues")
-    )
-    action = F.when(F.col("rule") == "outliers", "cap_outliers").when(F.col("rule") == "skew", "log_transform")
-    recs = (
-        top_issues.where(action.isNotNull())
-        .groupBy(key, action.alias("action"), "column_name")
-        .agg(F.min("rank").cast("int").alias("seq"))
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("seq", "action", "column_name"))).alias("recommendations"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("column_ordinal").alias("o"), stat.alias("s")))).alias("c"))
+        .select(key, F.transform("c", lambda e: e["s"]).alias("cols"))
     )
-    counts = issues.groupBy(key, "column_name").agg(F.count(F.lit(1)).alias("c"))
-    w_col = Window.partitionBy(key).orderBy(F.col("issue_count").desc(), "ordinal")
-    worst = (
-        stats.select(key, "column_name", "ordinal")
-        .join(counts, [key, "column_name"], "left")
-        .withColumn("issue_count", F.coalesce("c", F.lit(0)))
-        .withColumn("rank", F.row_number().over(w_col))
-        .where(F.col("rank") <= top)
-        .groupBy(key)
-        .agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("rank", "column_name"))), lambda r: r["column_name"]).alias(
-                "worst_columns"
-            )
-        )
-    )
-    empty_s = F.array().cast(T.ArrayType(T.StringType()))
-    return (
-        scores.join(worst, key, "left")
-        .join(issue_arrays, key, "left")
-        .join(recs, key, "left")
+    missing = info.groupBy(key).agg(F.sum("missing").alias("missing_cells"))
+    base = (
+        sizes.where(F.col("rows") > 0)
+        .join(missing, key, "left")
+        .join(per_table_cols, key, "left")
         .select(
             key,
-            "score",
-            "band",
-            F.coalesce("worst_columns", empty_s).alias("worst_columns"),
-            F.coalesce("top_issues", F.array().cast(T.ArrayType(ISSUE_TYPE))).alias("top_issues"),
-            F.coalesce("recommendations", F.array().cast(T.ArrayType(REC_TYPE))).alias("recommendations"),
+            F.coalesce("cols", F.array().cast(T.ArrayType(STAT_TYPE))).alias("cols"),
+            F.col("rows").cast("bigint").alias("rows"),
+            F.coalesce("missing_cells", F.lit(0)).cast("bigint").alias("missing_cells"),
+            (F.col("rows") * F.col("columns")).cast("bigint").alias("cells"),
+            F.lit(0).cast("bigint").alias("duplicates_removed"),
+            F.col("rows").cast("bigint").alias("original_rows"),
         )
     )
+    return verdict_frame(base, thresholds, keys=(key,)).select(key, *global_columns())

@@ -251,12 +251,10 @@ def repair_until_healthy(
     rows = []
     current = df
     for rnd in range(max_rounds + 1):
-        a = analyze(current, thresholds)
-        score_row = a.score().select("score").collect()
-        score = score_row[0]["score"] if score_row else None
-        top = a.top_issues().select("severity").collect()
-        recs = a.recommendations().select("seq", "action", "column_name").collect()
-        critical = sum(1 for t in top if t["severity"] == "critical")
+        v = analyze(current, thresholds).summary()
+        score = v["score"] if v["rows"] > 0 else None
+        recs = v["recs"]
+        critical = sum(1 for t in v["top"] if t["severity"] == "critical")
         if rnd == 0:
             stop = not recs
         else:

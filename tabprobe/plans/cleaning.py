@@ -116,7 +116,7 @@ def score_stages(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     raw = analyze(df)
-    raw_recs = raw.recommendations().select("seq", "action", "column_name").collect()
+    raw_recs = raw.summary()["recs"]
     cleaned = cleaning.clean(df)
     cleaned_table = materialize(cleaned.table)
     cleaned_a = analyze(
