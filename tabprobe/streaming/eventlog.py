@@ -203,6 +203,18 @@ def subscriber_deliveries(events: DataFrame, subscribers: DataFrame) -> DataFram
 # ---------------------------------------------------------------- streaming jobs
 
 
+def _by_date(events: DataFrame) -> DataFrame:
+    """One row per event id, clustered by UTC date.
+
+    Copies of an event share its timestamp, hence its date, so one shuffle by
+    date serves both the deduplication and a write of one file per date and
+    batch. A micro-batch is bounded (``maxFilesPerTrigger``), so a busy date
+    stays a bounded task.
+    """
+    dated = events.withColumn("event_date", utc_date(F.col("timestamp")))
+    return dated.repartition("event_date").dropDuplicates(["event_date", "id"])
+
+
 def _new_rows(batch: DataFrame, target: str, keys: list[str]) -> DataFrame:
     """Rows of ``batch`` whose keys are not yet in the date partitions of ``target`` they touch."""
     spark = batch.sparkSession
@@ -228,7 +240,11 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-def feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+MAX_FILES_PER_TRIGGER = 1000
+"""Default bound on the files one micro-batch reads."""
+
+
+def feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The activity feed as a stream of new Parquet files, with the log's schema.
 
     ``source`` is a folder, a glob over folders, or ``folder/name.parquet``
@@ -244,7 +260,7 @@ def feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = N
 
 
 def append_events_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ):
     """Append every feed row, defaults filled, to the log table (file sink, exactly once)."""
     s = fill_defaults(feed(spark, source, max_files_per_trigger)).select(*LOG_COLUMNS)
@@ -252,7 +268,7 @@ def append_events_stream(
 
 
 def ingest_log_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ):
     """Store every event once in a log table partitioned by UTC date.
 
@@ -261,7 +277,7 @@ def ingest_log_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = fill_defaults(df).dropDuplicates(["id"]).withColumn("event_date", utc_date(F.col("timestamp")))
+        rows = _by_date(fill_defaults(df))
         _new_rows(rows, target, ["id"]).write.mode("append").partitionBy("event_date").parquet(target)
 
     s = feed(spark, source, max_files_per_trigger)
@@ -274,7 +290,7 @@ def delivery_stream(
     subscriptions: DataFrame,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ):
     """Push each event, defaults filled, to every connection allowed to see it.
 
@@ -283,10 +299,10 @@ def delivery_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = fill_defaults(df).dropDuplicates(["id"]).withColumn("event_date", utc_date(F.col("timestamp")))
-        fresh = _new_rows(rows, target, ["id"])
+        fresh = _new_rows(_by_date(fill_defaults(df)), target, ["id"]).persist()
         out = open_connection_deliveries(fresh, subscriptions)
-        out.write.mode("append").partitionBy("event_date").parquet(target)
+        out.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(target)
+        fresh.unpersist()
 
     s = feed(spark, source, max_files_per_trigger)
     return _run(s.writeStream.foreachBatch(batch), checkpoint)
