@@ -128,42 +128,28 @@ def _fine_bin(x, lo: float, hi: float):
 
 @dataclass
 class _Target:
-    """One quantile of one column: the ranks it needs and the bracket that holds them."""
+    """One rank of one column, and the bracket of values that holds it."""
 
     k: int
-    p: float
-    n: int
-    i0: int
-    i1: int
-    frac: float
+    rank: int
     lo: float = 0.0
     hi: float = 0.0
     below: int = 0
     inside: int = 0
-    value0: float | None = None
-    value1: float | None = None
+    value: float | None = None
 
     @property
     def resolved(self) -> bool:
-        return self.value0 is not None and self.value1 is not None
+        return self.value is not None
 
     def locate(self, bins: list[tuple[int, int, float, float]], below: int) -> None:
-        """Narrow the bracket to the fine bins (index, count, min, max) that hold both ranks."""
+        """Narrow the bracket to the fine bin (index, count, min, max) that holds the rank."""
         cum = below
-        first = last = None
-        start = below
-        for b in sorted(bins):
-            _, c, lo, hi = b
-            if first is None and cum + c > self.i0:
-                first, start = b, cum
-            if cum + c > self.i1:
-                last = b
-                self.inside = cum + c - start
-                break
+        for _, c, lo, hi in sorted(bins):
+            if cum + c > self.rank:
+                self.lo, self.hi, self.below, self.inside = lo, hi, cum, c
+                return
             cum += c
-        if first is None or last is None:
-            return
-        self.lo, self.hi, self.below = first[2], last[3], start
 
 
 @dataclass
@@ -240,7 +226,8 @@ def profile_numeric(
         _missing_out["__rows__"] = r1["rows"]
         for i, f in fields(df):
             _missing_out[f.name] = r1[f"allmiss{i}"]
-    targets: list[_Target] = []
+    targets: dict[tuple[int, int], _Target] = {}
+    wanted: list[tuple[int, float, int, int, float]] = []
     for k, s in enumerate(stats):
         s.rows = r1["rows"]
         s.n = r1[f"n{k}"]
@@ -256,11 +243,13 @@ def profile_numeric(
             pos = p * (s.n - 1)
             i0 = math.floor(pos)
             i1 = min(i0 + 1, s.n - 1) if pos > i0 else i0
-            targets.append(_Target(k, p, s.n, i0, i1, pos - i0, s.min, s.max, 0, s.n))
+            wanted.append((k, p, i0, i1, pos - i0))
+            for r in (i0, i1):
+                targets.setdefault((k, r), _Target(k, r, s.min, s.max, 0, s.n))
 
     # ---- pass 2: one grouped pass over tags that depend on pass 1
     live = [(k, s) for k, s in enumerate(stats) if s.n > 0]
-    quant_cols = {t.k for t in targets}
+    quant_cols = {t.k for t in targets.values()}
     if live and (histogram or outliers or two_value or quant_cols):
         values = df.select(*[fin[s.name].alias(f"v{k}") for k, s in live])
         tags, parts = [], []
@@ -312,15 +301,14 @@ def profile_numeric(
                 acc[0] += c
                 acc[1] = min(acc[1], g["lo"])
                 acc[2] = max(acc[2], g["hi"])
-        for t in targets:
+        for t in targets.values():
             bins = [(b, v[0], v[1], v[2]) for b, v in fine.get(t.k, {}).items()]
             t.locate(bins, 0)
 
-    _resolve_quantiles(df, stats, fin, targets, max_bracket_rows)
-    for t in targets:
-        s = stats[t.k]
-        v0, v1 = t.value0, t.value1
-        s.quantiles[t.p] = v0 if v0 == v1 or t.frac == 0 else v0 + (v1 - v0) * t.frac
+    _resolve_quantiles(df, stats, fin, list(targets.values()), max_bracket_rows)
+    for k, p, i0, i1, frac in wanted:
+        v0, v1 = targets[(k, i0)].value, targets[(k, i1)].value
+        stats[k].quantiles[p] = v0 if v0 == v1 or frac == 0 else v0 + (v1 - v0) * frac
 
     if distinct:
         _distinct_counts(df, stats, fin)
@@ -328,20 +316,22 @@ def profile_numeric(
 
 
 def _resolve_quantiles(df, stats, fin, targets: list[_Target], max_rows: int) -> None:
-    """Find the values at ranks i0 and i1 of every target exactly."""
+    """Find the value at every target rank exactly."""
     for _ in range(16):
-        open_ = [t for t in targets if not t.resolved]
-        for t in open_:
-            if t.lo == t.hi:
-                t.value0 = t.value1 = t.lo
-        wide = [t for t in open_ if not t.resolved and t.inside > max_rows]
+        for t in targets:
+            if not t.resolved and t.lo == t.hi:
+                t.value = t.lo
+        wide = [t for t in targets if not t.resolved and t.inside > max_rows]
         if not wide:
             break
+        before = [t.inside for t in wide]
         _narrow(df, stats, fin, wide)
+        if all(t.inside >= b for t, b in zip(wide, before)):
+            break  # values too close to split further: few distinct values remain
     open_ = [t for t in targets if not t.resolved]
     if not open_:
         return
-    # every open bracket holds at most max_rows values: group them by value
+    # each open bracket holds few rows (or few distinct values): group them by value
     per_target = []
     for ti, t in enumerate(open_):
         f = fin[stats[t.k].name]
@@ -358,9 +348,7 @@ def _resolve_quantiles(df, stats, fin, targets: list[_Target], max_rows: int) ->
     for r in rows:
         by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
     for ti, t in enumerate(open_):
-        vals = sorted(by_target.get(ti, []))
-        t.value0 = _value_at(vals, t.below, t.i0)
-        t.value1 = _value_at(vals, t.below, t.i1)
+        t.value = _value_at(sorted(by_target.get(ti, [])), t.below, t.rank)
 
 
 def _value_at(vals: list[tuple[float, int]], start: int, rank: int) -> float | None:

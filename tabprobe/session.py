@@ -24,16 +24,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later steps read a stored copy.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder, so a
-    lost executor cannot force the whole chain to be recomputed. Without a
-    checkpoint folder the rows are persisted (memory, then disk) instead.
+    The rows are written once as a Parquet table in a new folder under the
+    session's shared checkpoint folder and read back: a lost executor cannot
+    force the chain before it to be recomputed, and later passes over the
+    copy get column pruning and filter pushdown. Without a checkpoint folder
+    the rows are persisted (memory, then disk) instead.
     """
     spark = df.sparkSession
     d = checkpoint_dir(spark)
     if d:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(d)
-        return df.checkpoint(eager=True)
+        path = f"{d.rstrip('/')}/tabprobe-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
