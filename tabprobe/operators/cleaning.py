@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprobe.config import DEFAULT, Thresholds
-from tabprobe.session import collect_one
 from tabprobe.functions import col, fields, is_floating_type, is_missing, is_numeric_type, is_text_type
 from tabprobe.operators.stats import profile_numeric, profile_table
-from tabprobe.session import materialize
+from tabprobe.session import collect_one, materialize
 
 STRATEGIES = ("median", "mean")
+COPIES = "__copies"
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -142,10 +142,15 @@ def clean(
     if thresholds is not None:
         drop_threshold = thresholds.drop_threshold
     columns_before = [f.name for f in df.schema.fields]
-    rows_before = df.count()
+    if remove_duplicates:
+        # one grouping both removes copies and counts them, so no separate count is needed
+        counted = materialize(df.groupBy(*[col(c) for c in columns_before]).agg(F.count(F.lit(1)).alias(COPIES)))
+        base = counted.drop(COPIES)
+        rows_before = collect_one(counted.agg(F.sum(COPIES).alias("n")))["n"] or 0
+    else:
+        base, rows_before = df, df.count()
     if rows_before == 0:
         return CleanResult(df, 0, 0, 0, columns_before, columns_before)
-    base = materialize(drop_duplicates(df)) if remove_duplicates else df
     numeric = [f.name for f in base.schema.fields if is_numeric_type(f.dataType)]
     q = (0.5,) if fill_strategy == "median" else ()
     ts = profile_table(base, numeric, quantiles=q)

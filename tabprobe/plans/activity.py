@@ -85,3 +85,8 @@ def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _target(spark, "activity-log")
     eventlog.ingest_log_stream(spark, _feed_path(data_dir), target, ckpt)
     return spark.read.parquet(target).select(*eventlog.LOG_COLUMNS)
+
+
+def log_level_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC day, level and source for the logs page summary; copies count once."""
+    return eventlog.daily_level_counts(read_table(spark, data_dir, "activity_log"))

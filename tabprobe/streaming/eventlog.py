@@ -136,6 +136,17 @@ def latest_events_per_owner(log: DataFrame, subscriptions: DataFrame, k: int = 1
     )
 
 
+def daily_level_counts(log: DataFrame) -> DataFrame:
+    """Events per UTC day, level and source, each event id counted once; defaults filled.
+
+    Copies are removed by grouping on the id with the day, level and source
+    (partial aggregation first, so a busy day never lands whole in one task),
+    then the small result is counted per day, level and source.
+    """
+    keyed = fill_defaults(log).select(utc_date(F.col("timestamp")).alias("event_date"), "level", "source", "id")
+    return keyed.distinct().groupBy("event_date", "level", "source").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
+
+
 # ---------------------------------------------------------------- routing
 
 
