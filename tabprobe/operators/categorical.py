@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprobe.functions import col, fields, is_id, is_text_type, round_even
+from pyspark import cloudpickle
+
+from tabprobe.functions import col, fields, is_id, is_text_type, partition_counts, round_even
 from tabprobe.session import collect_one
 
 
@@ -87,6 +89,9 @@ def categorical_cardinality(df: DataFrame, exclude_id: bool = True) -> DataFrame
     )
 
 
+MAX_BROADCAST_CANDIDATES = 1_000_000
+"""Largest candidate list that is broadcast; a longer one is joined by shuffle."""
+
 EXACT_BELOW = 1000
 """Columns whose sketch estimate is below this are recounted exactly."""
 
@@ -133,16 +138,36 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def frequent_values(df: DataFrame, support: float = 0.0075) -> DataFrame:
-    """Values holding at least ``support`` of the rows, per column, with their counts.
+    """Values holding at least ``support`` of the rows, per column, with exact counts.
 
-    Counts are combined per value on the map side before the shuffle, and only
-    values above the support threshold leave the final aggregation.
+    No full breakdown is built. Each partition proposes the values that hold
+    ``support`` of its own rows (every value above ``support`` overall is
+    proposed by some partition); only those candidates are then counted, with
+    a broadcast semi-join and map-side partial counts. Values are compared as
+    text, exactly; nulls are ignored.
     """
-    cols = [(f.name, i) for i, f in fields(df)]
+    spark = df.sparkSession
+    names = [f.name for f in df.schema.fields]
+    text = df.select(*[col(n).cast("string").alias(f"c{i}") for i, n in enumerate(names)])
+    keys = [f"c{i}" for i in range(len(names))]
+    cloudpickle.register_pickle_by_value(partition_counts)
+    proposed = text.mapInPandas(
+        lambda it: partition_counts.frequent_in_partition(it, keys, support),
+        "column_name string, value string",
+    ).distinct()
+    candidates = proposed.collect()
+    by_key = {k: n for k, n in zip(keys, names)}
+    cand = spark.createDataFrame(
+        [(by_key[r["column_name"]], r["value"]) for r in candidates], "column_name string, value string"
+    )
+    if len(candidates) <= MAX_BROADCAST_CANDIDATES:
+        cand = F.broadcast(cand)
     rows = df.count()
-    threshold = support * rows
+    cells = long_values(df, [(n, i) for i, n in enumerate(names, start=1)])
     return (
-        value_counts(df, cols)
-        .where(F.col("value").isNotNull() & (F.col("count") >= F.lit(threshold)))
-        .select("column_name", "value", F.col("count").cast("bigint").alias("approx_count"))
+        cells.join(cand, ["column_name", "value"], "left_semi")
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("approx_count"))
+        .where(F.col("approx_count") >= F.lit(support * rows))
+        .select("column_name", "value", F.col("approx_count").cast("bigint").alias("approx_count"))
     )

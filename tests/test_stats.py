@@ -131,3 +131,25 @@ def test_approx_quantiles_within_rank_error(spark):
         below = sum(1 for x in fin if x < v)
         above = sum(1 for x in fin if x > v)
         assert below <= t + 0.01 * n and above <= (n - 1 - t) + 0.01 * n
+
+
+def test_frequent_values_bounds(spark):
+    from collections import Counter
+
+    from tabprobe.operators import categorical
+
+    rng = random.Random(2)
+    rows = []
+    for i in range(4000):
+        r = rng.random()
+        a = "hot" if r < 0.3 else ("warm" if r < 0.312 else ("rare" if r < 0.316 else f"u{i}"))
+        rows.append((a, None if i % 7 == 0 else str(i % 3)))
+    df = spark.createDataFrame(rows, "a string, b string").repartition(5)
+    got = {(r.column_name, r.value): r.approx_count for r in categorical.frequent_values(df).collect()}
+    for name, idx in (("a", 0), ("b", 1)):
+        exact = Counter(r[idx] for r in rows if r[idx] is not None)
+        for v, c in exact.items():
+            if c >= 0.01 * len(rows):
+                assert got[(name, v)] == c
+            if c < 0.005 * len(rows):
+                assert (name, v) not in got
