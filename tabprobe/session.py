@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -11,14 +12,24 @@ WORK_DIR_CONF = "tabprobe.work.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, from the session, if one is set."""
+    """The shared checkpoint folder named by the session.
+
+    When none is set and Spark runs in local mode (one machine, as in tests),
+    a fresh temporary folder is created and set once. On a cluster nothing is
+    invented: a machine-local folder would not be shared by the executors.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
         return d
-    return spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="tabprobe-checkpoints-")
+        sc.setCheckpointDir(d)
+        return sc.getCheckpointDir() or d
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
