@@ -11,11 +11,9 @@ import pandas as pd
 
 
 def frequent_in_partition(batches, columns: list[str], share: float):
-    """Values holding at least ``share`` of this partition's rows, per column.
+    """(column, value, local count) for values holding ``share`` of this partition's rows.
 
-    A value that holds ``share`` of all rows holds at least ``share`` of the
-    rows of some partition, so the union over partitions contains every such
-    value. Memory is the partition's distinct values of one column set.
+    Memory is the partition's distinct values of the given columns.
     """
     counts = {c: Counter() for c in columns}
     rows = 0
@@ -23,5 +21,5 @@ def frequent_in_partition(batches, columns: list[str], share: float):
         rows += len(pdf)
         for c in columns:
             counts[c].update(pdf[c].dropna().value_counts().to_dict())
-    out = [(c, v) for c in columns for v, k in counts[c].items() if k >= share * rows]
-    yield pd.DataFrame(out, columns=["column_name", "value"])
+    out = [(c, v, k) for c in columns for v, k in counts[c].items() if k >= share * rows]
+    yield pd.DataFrame(out, columns=["column_name", "value", "local"])

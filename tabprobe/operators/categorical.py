@@ -89,9 +89,6 @@ def categorical_cardinality(df: DataFrame, exclude_id: bool = True) -> DataFrame
     )
 
 
-MAX_BROADCAST_CANDIDATES = 1_000_000
-"""Largest candidate list that is broadcast; a longer one is joined by shuffle."""
-
 EXACT_BELOW = 1000
 """Columns whose sketch estimate is below this are recounted exactly."""
 
@@ -140,32 +137,40 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
 def frequent_values(df: DataFrame, support: float = 0.0075) -> DataFrame:
     """Values holding at least ``support`` of the rows, per column, with exact counts.
 
-    No full breakdown is built. Each partition proposes the values that hold
-    ``support`` of its own rows (every value above ``support`` overall is
-    proposed by some partition); only those candidates are then counted, with
-    a broadcast semi-join and map-side partial counts. Values are compared as
-    text, exactly; nulls are ignored.
+    No full breakdown is built. Each partition reports the values holding at
+    least half of ``support`` of its own rows, with their local counts. A value
+    a partition did not report has fewer than ``support / 2`` of that
+    partition's rows there, so a value reaching ``support`` overall must have
+    reported counts summing past ``support / 2`` of all rows. At most
+    ``2 / support`` values per column pass that test (267 at the default), so
+    the candidates are a proven-small list: it is collected, broadcast, and
+    only those values are counted exactly. Values are compared as text; nulls
+    are ignored.
     """
     spark = df.sparkSession
     names = [f.name for f in df.schema.fields]
-    text = df.select(*[col(n).cast("string").alias(f"c{i}") for i, n in enumerate(names)])
     keys = [f"c{i}" for i in range(len(names))]
+    text = df.select(*[col(n).cast("string").alias(k) for n, k in zip(names, keys)])
+    local_share = support / 2
+    rows = df.count()
     cloudpickle.register_pickle_by_value(partition_counts)
-    proposed = text.mapInPandas(
-        lambda it: partition_counts.frequent_in_partition(it, keys, support),
-        "column_name string, value string",
-    ).distinct()
-    candidates = proposed.collect()
-    by_key = {k: n for k, n in zip(keys, names)}
+    reported = text.mapInPandas(
+        lambda it: partition_counts.frequent_in_partition(it, keys, local_share),
+        "column_name string, value string, local bigint",
+    )
+    candidates = (
+        reported.groupBy("column_name", "value")
+        .agg(F.sum("local").alias("reported"))
+        .where(F.col("reported") >= F.lit((support - local_share) * rows))
+        .collect()
+    )
+    by_key = dict(zip(keys, names))
     cand = spark.createDataFrame(
         [(by_key[r["column_name"]], r["value"]) for r in candidates], "column_name string, value string"
     )
-    if len(candidates) <= MAX_BROADCAST_CANDIDATES:
-        cand = F.broadcast(cand)
-    rows = df.count()
     cells = long_values(df, [(n, i) for i, n in enumerate(names, start=1)])
     return (
-        cells.join(cand, ["column_name", "value"], "left_semi")
+        cells.join(F.broadcast(cand), ["column_name", "value"], "left_semi")
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("approx_count"))
         .where(F.col("approx_count") >= F.lit(support * rows))
