@@ -158,6 +158,13 @@ def read_cells(files: DataFrame, fmt: str) -> DataFrame:
     return decode(routed, fallback_lines=False).where(F.col("kind") == "cell")
 
 
+def read_lines(files: DataFrame, extensions: tuple[str, ...] = ("log", "txt")) -> DataFrame:
+    """Cells of headerless text files: one ``Log Entry`` per non-blank line, kept whole."""
+    chosen = files.withColumn("extension", extension(F.col("path"))).where(F.col("extension").isin(*extensions))
+    routed = chosen.withColumns({"reader": F.lit("lines"), "pre_status": F.lit(None).cast("string")})
+    return decode(routed, fallback_lines=False).where(F.col("kind") == "cell")
+
+
 def landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 

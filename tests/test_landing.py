@@ -131,3 +131,9 @@ def test_detect_and_ingest(spark):
     assert (status["u/j.xlsx"].status, status["u/j.xlsx"].rows, status["u/j.xlsx"].columns) == ("loaded", 0, 0)
     ragged = landing.read_cells(df, "csv").where("file_id = 7").count()
     assert ragged == 0
+
+
+def test_read_lines_takes_log_and_txt_whatever_the_content(spark):
+    files = [("u/a.LOG", b"[x]\tone\r\n\nsecond\n"), ("u/b.txt", b"{not json"), ("u/c.csv", b"a\n1\n"), ("u/d.txt", b"")]
+    got = sorted((r.file_id, r.row_no, r.value) for r in landing.read_lines(landing_frame(spark, files)).collect())
+    assert got == [(1, 1, "[x]\tone"), (1, 2, "second"), (2, 1, "{not json")]
