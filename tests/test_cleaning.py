@@ -172,3 +172,19 @@ def test_type_inference(spark):
     )
     kinds = {r.column_name: r.inferred_type for r in typing.infer_column_types(df).collect()}
     assert kinds == {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "double", "f": "double"}
+
+
+def test_awkward_column_names(spark):
+    from tabprobe.operators import categorical, relations, summary
+
+    rows = [(i, float(i), float(i % 4), "a b" if i % 2 else None) for i in range(12)] + [(0, 0.0, 0.0, None)]
+    df = spark.createDataFrame(rows, "`ID` bigint, `unit.price` double, `Order Date` double, `my col` string")
+    s = {r.column_name: r for r in summary.numeric_summary(df).collect()}
+    assert set(s) == {"unit.price", "Order Date"} and s["unit.price"].max == 11.0
+    m = {(r.x, r.y): r.r for r in relations.correlation_matrix(df).collect()}
+    assert m[("unit.price", "unit.price")] == 1.0
+    b = {(r.column_name, r.label): r["count"] for r in categorical.categorical_breakdown(df).collect()}
+    assert b[("my col", "Missing")] == 7
+    result = cleaning.clean(df)
+    assert result.duplicates_removed == 1 and result.table.columns == ["ID", "unit.price", "Order Date", "my col"]
+    assert repair.cap_outliers(df, "unit.price").columns == df.columns
