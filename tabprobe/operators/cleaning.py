@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabprobe.config import DEFAULT, Thresholds
 from tabprobe.functions import col, fields, is_floating_type, is_missing, is_numeric_type, is_text_type
@@ -22,13 +23,37 @@ STRATEGIES = ("median", "mean")
 COPIES = "__copies"
 
 
+def _dedup_keys(df: DataFrame) -> list:
+    """Grouping keys for whole-row equality; a map compares by its sorted entries."""
+    keys = []
+    for i, f in enumerate(df.schema.fields):
+        if isinstance(f.dataType, T.MapType):
+            keys.append(F.array_sort(F.map_entries(col(f.name))).alias(f"__entries{i}"))
+        else:
+            keys.append(col(f.name))
+    return keys
+
+
+def _distinct_rows(df: DataFrame, with_copies: bool = False) -> DataFrame:
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps and not with_copies:
+        return df.dropDuplicates()
+    aggs = [F.first(col(m)).alias(m) for m in maps]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias(COPIES))
+    grouped = df.groupBy(*_dedup_keys(df)).agg(*aggs)
+    out = [col(f.name) for f in df.schema.fields] + ([col(COPIES)] if with_copies else [])
+    return grouped.select(*out)
+
+
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """One row per distinct row; NULL equals NULL and NaN equals NaN.
 
     Spark groups on every column with a map-side partial aggregate, so many
-    copies of one row collapse before the shuffle.
+    copies of one row collapse before the shuffle. Map columns, which Spark
+    cannot group on, compare by their sorted entries.
     """
-    return df.dropDuplicates()
+    return _distinct_rows(df)
 
 
 @dataclass
@@ -144,7 +169,7 @@ def clean(
     columns_before = [f.name for f in df.schema.fields]
     if remove_duplicates:
         # one grouping both removes copies and counts them, so no separate count is needed
-        counted = materialize(df.groupBy(*[col(c) for c in columns_before]).agg(F.count(F.lit(1)).alias(COPIES)))
+        counted = materialize(_distinct_rows(df, with_copies=True))
         base = counted.drop(COPIES)
         rows_before = collect_one(counted.agg(F.sum(COPIES).alias("n")))["n"] or 0
     else:

@@ -188,3 +188,11 @@ def test_awkward_column_names(spark):
     result = cleaning.clean(df)
     assert result.duplicates_removed == 1 and result.table.columns == ["ID", "unit.price", "Order Date", "my col"]
     assert repair.cap_outliers(df, "unit.price").columns == df.columns
+
+
+def test_map_and_nested_columns(spark):
+    rows = [(1, {"a": 1, "b": 2}, [1, 2]), (1, {"b": 2, "a": 1}, [1, 2]), (1, {"a": 1}, [1, 2])]
+    df = spark.createDataFrame(rows, "k bigint, m map<string,int>, arr array<int>")
+    assert cleaning.drop_duplicates(df).count() == 2
+    result = cleaning.clean(df)
+    assert result.duplicates_removed == 1 and result.table.columns == ["k", "m", "arr"]
