@@ -151,11 +151,18 @@ def high_correlations(matrix: DataFrame, warning: float = 0.8, critical: float =
     )
 
 
-def key_relationships(matrix: DataFrame, k: int = 8, floor: float = 0.5, strong: float = 0.8) -> DataFrame:
-    """The k strongest off-diagonal cells with |r| >= 0.5; both directions of a pair count."""
+def key_relationships(
+    matrix: DataFrame, k: int = 8, floor: float = 0.5, strong: float = 0.8, unique_pairs: bool = False
+) -> DataFrame:
+    """The k strongest off-diagonal cells with |r| >= 0.5.
+
+    Both directions of a pair count as cells, as a heat map shows them;
+    ``unique_pairs=True`` keeps each pair once (x before y in table order).
+    """
     r = F.col("r")
     order = [F.abs(r).desc(), F.col("x_ordinal"), F.col("y_ordinal")]
-    top = matrix.where((F.col("x") != F.col("y")) & r.isNotNull() & (F.abs(r) >= floor)).orderBy(*order).limit(k)
+    off_diagonal = (F.col("x_ordinal") < F.col("y_ordinal")) if unique_pairs else (F.col("x") != F.col("y"))
+    top = matrix.where(off_diagonal & r.isNotNull() & (F.abs(r) >= floor)).orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),

@@ -73,6 +73,8 @@ def test_correlation_handles_constant_and_null_columns(spark):
     assert {(h.x, h.y, h.severity) for h in high} == {("a", "b", "critical"), ("a", "d", "critical"), ("b", "d", "critical")}
     keys = relations.key_relationships(relations.correlation_matrix(df)).collect()
     assert len(keys) == 6 and keys[0].rank == 1 and keys[0].strength == "strong"
+    once = relations.key_relationships(relations.correlation_matrix(df), unique_pairs=True).collect()
+    assert {(r.x, r.y) for r in once} == {("a", "b"), ("a", "d"), ("b", "d")}
 
 
 def test_key_relationships_cut_at_eight(spark):
