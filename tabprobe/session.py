@@ -103,6 +103,27 @@ class wide_aggregates:
         return False
 
 
+class session_conf:
+    """Set SQL settings for the actions run inside the block, then restore them."""
+
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
+        self.spark, self.settings, self.old = spark, settings, {}
+
+    def __enter__(self):
+        for k, v in self.settings.items():
+            self.old[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.old.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
 def collect_one(df: DataFrame):
     """The single row of a global aggregate, computed with code generation kept on."""
     with wide_aggregates(df.sparkSession):
