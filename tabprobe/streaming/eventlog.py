@@ -214,16 +214,24 @@ def subscriber_deliveries(events: DataFrame, subscribers: DataFrame) -> DataFram
 # ---------------------------------------------------------------- streaming jobs
 
 
+SLICES_PER_DATE = 16
+"""Tasks one UTC date is spread over when a micro-batch is written."""
+
+
+def _slice(id_col: Column) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(SLICES_PER_DATE)).cast("int")
+
+
 def _by_date(events: DataFrame) -> DataFrame:
-    """One row per event id, clustered by UTC date.
+    """One row per event id, clustered by UTC date and a slice of the id.
 
-    Copies of an event share its timestamp, hence its date, so one shuffle by
-    date serves both the deduplication and a write of one file per date and
-    batch. A micro-batch is bounded (``maxFilesPerTrigger``), so a busy date
-    stays a bounded task.
+    Copies of an event share its timestamp and id, hence its date and slice,
+    so one shuffle serves both the deduplication and a write of at most
+    ``SLICES_PER_DATE`` files per date and batch; a date holding a third of a
+    batch is still spread over that many tasks.
     """
-    dated = events.withColumn("event_date", utc_date(F.col("timestamp")))
-    return dated.repartition("event_date").dropDuplicates(["event_date", "id"])
+    dated = events.withColumns({"event_date": utc_date(F.col("timestamp")), "_slice": _slice(F.col("id"))})
+    return dated.repartition("event_date", "_slice").dropDuplicates(["event_date", "_slice", "id"]).drop("_slice")
 
 
 def _new_rows(batch: DataFrame, target: str, keys: list[str]) -> DataFrame:
@@ -312,7 +320,7 @@ def delivery_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = _new_rows(_by_date(fill_defaults(df)), target, ["id"]).persist()
         out = open_connection_deliveries(fresh, subscriptions)
-        out.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(target)
+        out.repartition("event_date", _slice(F.col("id"))).write.mode("append").partitionBy("event_date").parquet(target)
         fresh.unpersist()
 
     s = feed(spark, source, max_files_per_trigger)
