@@ -15,6 +15,8 @@ needed, so late events are never dropped.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,34 +216,45 @@ def subscriber_deliveries(events: DataFrame, subscribers: DataFrame) -> DataFram
 # ---------------------------------------------------------------- streaming jobs
 
 
-SLICES_PER_DATE = 16
-"""Tasks one UTC date is spread over when a micro-batch is written."""
-
+ROWS_PER_FILE = 1_000_000
+"""Rows per written file and task that a busy date is sliced to."""
 
-def _slice(id_col: Column) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(SLICES_PER_DATE)).cast("int")
 
-
-def _by_date(events: DataFrame) -> DataFrame:
+def _by_date(events: DataFrame) -> tuple[DataFrame, Column, list]:
     """One row per event id, clustered by UTC date and a slice of the id.
 
     Copies of an event share its timestamp and id, hence its date and slice,
-    so one shuffle serves both the deduplication and a write of at most
-    ``SLICES_PER_DATE`` files per date and batch; a date holding a third of a
-    batch is still spread over that many tasks.
+    so one shuffle serves both the deduplication and the write. Each date gets
+    ceil(rows / ``ROWS_PER_FILE``) slices from a per-date count of the batch
+    (one small row per date): a quiet date is one file, a date holding a third
+    of a batch is spread over many tasks.
+
+    Returns the rows, the slice expression (to cluster derived rows the same
+    way) and the batch's dates.
     """
-    dated = events.withColumns({"event_date": utc_date(F.col("timestamp")), "_slice": _slice(F.col("id"))})
-    return dated.repartition("event_date", "_slice").dropDuplicates(["event_date", "_slice", "id"]).drop("_slice")
+    dated = events.withColumn("event_date", utc_date(F.col("timestamp")))
+    per_date = dated.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    dates = [r["event_date"] for r in per_date]
+    if not per_date:
+        return dated, F.lit(0), dates
+    slices = F.create_map(
+        *[x for r in per_date for x in (F.lit(r["event_date"]), F.lit(max(1, math.ceil(r["n"] / ROWS_PER_FILE))))]
+    )
+    slice_of = F.pmod(F.xxhash64(F.col("id")), F.element_at(slices, F.col("event_date"))).cast("int")
+    rows = (
+        dated.withColumn("_slice", slice_of)
+        .repartition("event_date", "_slice")
+        .dropDuplicates(["event_date", "_slice", "id"])
+        .drop("_slice")
+    )
+    return rows, slice_of, dates
 
 
-def _new_rows(batch: DataFrame, target: str, keys: list[str]) -> DataFrame:
+def _new_rows(batch: DataFrame, target: str, keys: list[str], dates: list) -> DataFrame:
     """Rows of ``batch`` whose keys are not yet in the date partitions of ``target`` they touch."""
     spark = batch.sparkSession
     existing = _read_if_exists(spark, target)
-    if existing is None:
-        return batch
-    dates = [r["event_date"] for r in batch.select("event_date").distinct().collect()]
-    if not dates:
+    if existing is None or not dates:
         return batch
     seen = existing.where(F.col("event_date").isin(dates)).select(*keys).distinct()
     return batch.join(seen, keys, "left_anti")
@@ -296,8 +309,8 @@ def ingest_log_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _by_date(fill_defaults(df))
-        _new_rows(rows, target, ["id"]).write.mode("append").partitionBy("event_date").parquet(target)
+        rows, _, dates = _by_date(fill_defaults(df))
+        _new_rows(rows, target, ["id"], dates).write.mode("append").partitionBy("event_date").parquet(target)
 
     s = feed(spark, source, max_files_per_trigger)
     return _run(s.writeStream.foreachBatch(batch), checkpoint)
@@ -318,9 +331,10 @@ def delivery_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = _new_rows(_by_date(fill_defaults(df)), target, ["id"]).persist()
+        rows, slice_of, dates = _by_date(fill_defaults(df))
+        fresh = _new_rows(rows, target, ["id"], dates).persist()
         out = open_connection_deliveries(fresh, subscriptions)
-        out.repartition("event_date", _slice(F.col("id"))).write.mode("append").partitionBy("event_date").parquet(target)
+        out.repartition("event_date", slice_of).write.mode("append").partitionBy("event_date").parquet(target)
         fresh.unpersist()
 
     s = feed(spark, source, max_files_per_trigger)
