@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.config import DEFAULT, Thresholds
 from tabprobe.functions import col, field_type, finite, is_floating_type, is_numeric_type, is_text_type
-from tabprobe.operators.cleaning import STRATEGIES, apply_fills, fill_values
+from tabprobe.operators.cleaning import STRATEGIES, _fill_expr, apply_fills, fill_values
 from tabprobe.operators.stats import profile_numeric
 from tabprobe.session import materialize
 
@@ -76,7 +76,10 @@ def outlier_bounds(df: DataFrame, column: str) -> tuple[float, float] | None:
 
     None when the column has no finite value, or both spreads are 0.
     """
-    s = profile_numeric(df, [column], quantiles=(0.25, 0.75))[0]
+    return _bounds(profile_numeric(df, [column], quantiles=(0.25, 0.75))[0])
+
+
+def _bounds(s) -> tuple[float, float] | None:
     if s.n == 0:
         return None
     q1, q3 = s.quantiles[0.25], s.quantiles[0.75]
@@ -170,13 +173,90 @@ def apply_action(df: DataFrame, a: Action) -> DataFrame:
     return df
 
 
+def waves(actions: list[Action]) -> list[list[Action]]:
+    """Split a repair list into runs of consecutive actions on distinct columns.
+
+    An action's statistics depend only on its own column, so the actions of
+    one run can share a single statistics pass over the table the previous
+    run left, with the same result as applying them one by one.
+    """
+    out: list[list[Action]] = []
+    current: list[Action] = []
+    seen: set[str] = set()
+    for a in actions:
+        if a.column in seen:
+            out.append(current)
+            current, seen = [], set()
+        current.append(a)
+        seen.add(a.column)
+    if current:
+        out.append(current)
+    return out
+
+
+def apply_wave(df: DataFrame, wave: list[Action]) -> DataFrame:
+    """Apply actions on distinct columns with one shared statistics pass."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    quantiles: dict[str, tuple[float, ...]] = {}
+    needed: list[str] = []
+    raw_min = False
+    for a in wave:
+        dt = types.get(a.column)
+        if a.action == "fill_missing":
+            strategy = a.strategy or "median"
+            if strategy not in STRATEGIES:
+                raise RepairError(f"unknown fill strategy {strategy!r}; use 'median' or 'mean'")
+            if dt is None:
+                continue
+            if not is_numeric_type(dt):
+                raise RepairError(f"cannot fill text column {a.column!r} with a {strategy}")
+            needed.append(a.column)
+            if strategy == "median":
+                quantiles[a.column] = (0.5,)
+        elif a.action in ("log_transform", "cap_outliers") and dt is not None and is_numeric_type(dt):
+            needed.append(a.column)
+            if a.action == "cap_outliers":
+                quantiles[a.column] = (0.25, 0.75)
+            else:
+                raw_min = True
+    order = [f.name for f in df.schema.fields if f.name in set(needed)]
+    stats = {s.name: s for s in profile_numeric(df, order, quantiles=quantiles, raw_min=raw_min)} if order else {}
+    replace: dict[str, object] = {}
+    dropped: set[str] = set()
+    for a in wave:
+        dt = types.get(a.column)
+        if dt is None:
+            continue
+        if a.action == "drop_column":
+            dropped.add(a.column)
+        elif a.action == "fill_missing":
+            st = stats[a.column]
+            value = st.median if (a.strategy or "median") == "median" else st.mean
+            replace[a.column] = _fill_expr(a.column, dt, value)
+        elif a.action == "log_transform" and a.column in stats:
+            low = stats[a.column].raw_min
+            if low is None or low >= 0:
+                replace[a.column] = F.log1p(col(a.column).cast("double")).alias(a.column)
+        elif a.action == "cap_outliers" and a.column in stats:
+            bounds = _bounds(stats[a.column])
+            if bounds is not None:
+                replace[a.column] = _clip(a.column, dt, *bounds).alias(a.column)
+    if not replace and not dropped:
+        return df
+    return df.select(*[replace.get(f.name, col(f.name)) for f in df.schema.fields if f.name not in dropped])
+
+
 def apply_recommendations(df: DataFrame, actions, finalize: bool = True) -> DataFrame:
-    """Apply actions in order, each on the previous result, then :func:`finalize_nulls`."""
+    """Apply actions in order, each on the previous result, then :func:`finalize_nulls`.
+
+    Consecutive actions on distinct columns share one statistics pass
+    (:func:`waves`); the stored table is refreshed every ``CHAIN_LIMIT`` runs.
+    """
     actions = _as_actions(actions)
     if len(actions) > MAX_ACTIONS:
         raise RepairError(f"a repair list holds at most {MAX_ACTIONS} actions")
-    for i, a in enumerate(actions, start=1):
-        df = apply_action(df, a)
+    for i, wave in enumerate(waves(actions), start=1):
+        df = apply_wave(df, wave)
         if i % CHAIN_LIMIT == 0:
             df = materialize(df)
     return finalize_nulls(df) if finalize else df

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprobe.functions import fields, finite, is_missing, is_numeric_type
+from tabprobe.functions import col, fields, finite, is_missing, is_numeric_type
 from tabprobe.session import collect_one, wide_aggregates
 
 FINE_BINS = 1024
@@ -60,6 +60,7 @@ class ColumnStats:
     hist: list[int] | None = None
     edges: list[float] | None = None
     quantiles: dict[float, float | None] = field(default_factory=dict)
+    raw_min: float | None = None
 
     @property
     def skewness(self) -> float | None:
@@ -187,15 +188,21 @@ def profile_numeric(
     columns: list[str] | None = None,
     *,
     _missing_out: dict | None = None,
-    quantiles: tuple[float, ...] = (),
+    quantiles: tuple[float, ...] | dict[str, tuple[float, ...]] = (),
     histogram: bool = False,
     outliers: bool = False,
     two_value: bool = False,
     distinct: bool = False,
+    raw_min: bool = False,
     z: float = 3.0,
     max_bracket_rows: int = MAX_BRACKET_ROWS,
 ) -> list[ColumnStats]:
-    """Statistics of the named numeric columns (default: all), in table order."""
+    """Statistics of the named numeric columns (default: all), in table order.
+
+    ``quantiles`` applies to every column, or maps column names to their own
+    probabilities. ``raw_min`` also records the minimum over all values,
+    infinities included (``ColumnStats.raw_min``).
+    """
     ordinals = {f.name: (i, f.dataType) for i, f in fields(df)}
     if columns is None:
         columns = [f.name for _, f in fields(df) if is_numeric_type(f.dataType)]
@@ -217,6 +224,8 @@ def profile_numeric(
             F.skewness(f).alias(f"skew{k}"),
             F.count_if(is_missing(s.name, s.dtype)).alias(f"miss{k}"),
         ]
+        if raw_min:
+            aggs.append(F.min(col(s.name).cast("double")).alias(f"rawmin{k}"))
     if _missing_out is not None:
         aggs += [
             F.count_if(is_missing(f.name, f.dataType)).alias(f"allmiss{i}") for i, f in fields(df)
@@ -234,9 +243,12 @@ def profile_numeric(
         s.missing = r1[f"miss{k}"]
         s.mean, s.std = r1[f"mean{k}"], r1[f"std{k}"]
         s.min, s.max, s.skew_pop = r1[f"min{k}"], r1[f"max{k}"], r1[f"skew{k}"]
+        if raw_min:
+            s.raw_min = r1[f"rawmin{k}"]
         if s.n > 0 and histogram:
             s.edges = histogram_edges(s.min, s.max)
-        for p in quantiles:
+        probs = quantiles.get(s.name, ()) if isinstance(quantiles, dict) else quantiles
+        for p in probs:
             if s.n == 0:
                 s.quantiles[p] = None
                 continue

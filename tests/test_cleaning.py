@@ -196,3 +196,27 @@ def test_map_and_nested_columns(spark):
     assert cleaning.drop_duplicates(df).count() == 2
     result = cleaning.clean(df)
     assert result.duplicates_removed == 1 and result.table.columns == ["k", "m", "arr"]
+
+
+@pytest.mark.parametrize(
+    "actions",
+    [
+        [("log_transform", "b", None), ("fill_missing", "r", "mean"), ("fill_missing", "a", None)],
+        [("cap_outliers", "b", None), ("log_transform", "b", None), ("cap_outliers", "a", None)],
+        [("drop_column", "t", None), ("fill_missing", "t", None), ("cap_outliers", "r", None), ("nope", "a", None)],
+        [("log_transform", "a", None), ("cap_outliers", " a", None), ("fill_missing", "b", "median")],
+    ],
+)
+def test_batched_repairs_equal_one_by_one(spark, actions):
+    rows = [(i, float(i % 9) if i % 5 else None, -1.0 if i == 3 else float(i * i), "x" if i % 2 else None, float("nan") if i == 7 else i / 3.0) for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, a double, b double, t string, r double")
+    acts = [repair.Action(*a) for a in actions]
+    one_by_one = df
+    for a in acts:
+        one_by_one = repair.apply_action(one_by_one, a)
+    batched = repair.apply_recommendations(df, acts, finalize=False)
+    assert batched.columns == one_by_one.columns
+    pairs = zip(sorted(batched.collect(), key=lambda r: r.id), sorted(one_by_one.collect(), key=lambda r: r.id))
+    for x, y in pairs:
+        for u, v in zip(x, y):
+            assert (u is None and v is None) or (isinstance(u, float) and math.isnan(u) and math.isnan(v)) or u == pytest.approx(v)
