@@ -86,7 +86,7 @@ def drop_sparse_columns(df: DataFrame, threshold: float = DEFAULT.drop_threshold
     return SparseResult(report, df.select(*[col(n) for n in kept]), kept, dropped)
 
 
-def _fill_expr(name: str, dt, value: float | None):
+def fill_expr(name: str, dt, value: float | None):
     c = col(name)
     gap = c.isNull() | F.isnan(c) if is_floating_type(dt) else c.isNull()
     if value is None:
@@ -119,7 +119,7 @@ def apply_fills(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     out = []
     for f in df.schema.fields:
         if f.name in values:
-            out.append(_fill_expr(f.name, f.dataType, values[f.name]))
+            out.append(fill_expr(f.name, f.dataType, values[f.name]))
         else:
             out.append(col(f.name))
     return df.select(*out)
@@ -190,7 +190,7 @@ def clean(
         if not keep[f.name]:
             continue
         if f.name in fills:
-            out.append(_fill_expr(f.name, f.dataType, fills[f.name]))
+            out.append(fill_expr(f.name, f.dataType, fills[f.name]))
         elif is_text_type(f.dataType):
             out.append(F.coalesce(col(f.name), F.lit("Unknown")).alias(f.name))
         else:

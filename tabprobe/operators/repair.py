@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.config import DEFAULT, Thresholds
 from tabprobe.functions import col, field_type, finite, is_floating_type, is_numeric_type, is_text_type
-from tabprobe.operators.cleaning import STRATEGIES, _fill_expr, apply_fills, fill_values
+from tabprobe.operators.cleaning import STRATEGIES, fill_expr, apply_fills, fill_values
 from tabprobe.operators.stats import profile_numeric
 from tabprobe.session import materialize
 
@@ -232,7 +232,7 @@ def apply_wave(df: DataFrame, wave: list[Action]) -> DataFrame:
         elif a.action == "fill_missing":
             st = stats[a.column]
             value = st.median if (a.strategy or "median") == "median" else st.mean
-            replace[a.column] = _fill_expr(a.column, dt, value)
+            replace[a.column] = fill_expr(a.column, dt, value)
         elif a.action == "log_transform" and a.column in stats:
             low = stats[a.column].raw_min
             if low is None or low >= 0:
