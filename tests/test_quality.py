@@ -119,3 +119,24 @@ def test_grouped_scoring_agrees_with_single_tables(spark):
         assert g.worst_columns == single.worst_columns
         assert [tuple(i) for i in g.top_issues] == [tuple(i) for i in single.top_issues]
         assert [tuple(x) for x in g.recommendations] == [tuple(x) for x in single.recommendations]
+
+
+def test_operators_accept_an_empty_table(spark):
+    from tabprobe.operators import categorical, cleaning, columns, repair, summary
+
+    df = spark.createDataFrame([], "id bigint, a double, b bigint, t string")
+    assert summary.numeric_summary(df).count() == 0
+    assert summary.histogram(df).count() == 0
+    assert summary.column_statistics(df).count() == 4
+    assert summary.missing_counts(df).where("cells = 0").count() == 4
+    assert relations.correlation_matrix(df).where("r IS NOT NULL").count() == 0
+    assert categorical.categorical_breakdown(df).count() == 0
+    assert categorical.categorical_cardinality(df).collect()[0].unique_values == 0
+    assert categorical.frequent_values(df).count() == 0
+    assert {r.approx_distinct for r in categorical.approx_distinct_counts(df).collect()} == {0}
+    assert cleaning.clean(df).rows_after == 0
+    assert repair.finalize_nulls(df).count() == 0
+    assert repair.cap_outliers(df, "a").schema == df.schema
+    assert repair.log_transform(df, "b").count() == 0
+    assert columns.finite_only(df).count() == 0
+    assert repair.repair_until_healthy(df).rounds.count() == 1
