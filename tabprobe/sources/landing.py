@@ -191,3 +191,54 @@ def landing_feed(spark: SparkSession, source: str, max_files_per_trigger: int |
     if folder and last.endswith(".parquet") and not any(ch in last for ch in "*?["):
         return r.option("pathGlobFilter", last).parquet(folder)
     return r.parquet(source)
+
+
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def _from_binary_files(listing: DataFrame) -> DataFrame:
+    """A ``binaryFile`` listing shaped like the landing table.
+
+    ``file_id`` is a hash of path and modification time, so a re-upload to the
+    same path is a new file; ``owner_id`` comes from a ``/u<digits>/`` folder in
+    the path when there is one.
+    """
+    return listing.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "path",
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+        F.regexp_extract("path", r"/u([0-9]+)/", 1).try_cast("bigint").alias("owner_id"),
+    )
+
+
+def landing_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under a landing folder, read with Spark's ``binaryFile`` source.
+
+    Spark's file sources skip zero-length files, so an empty upload does not
+    appear here; a landing table built from a storage listing reports it (as
+    a failed load).
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return _from_binary_files(listing)
+
+
+def landing_directory_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """New files arriving under a landing folder, as a stream; old modification times are not skipped."""
+    r = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+    )
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _from_binary_files(r.load(path))

@@ -137,3 +137,21 @@ def test_read_lines_takes_log_and_txt_whatever_the_content(spark):
     files = [("u/a.LOG", b"[x]\tone\r\n\nsecond\n"), ("u/b.txt", b"{not json"), ("u/c.csv", b"a\n1\n"), ("u/d.txt", b"")]
     got = sorted((r.file_id, r.row_no, r.value) for r in landing.read_lines(landing_frame(spark, files)).collect())
     assert got == [(1, 1, "[x]\tone"), (1, 2, "second"), (2, 1, "{not json")]
+
+
+def test_landing_folder_through_binary_files(spark, scratch):
+    import os
+
+    base = os.path.join(scratch, "landing-folder")
+    os.makedirs(os.path.join(base, "u42"))
+    # made-up uploads for the test
+    for name, data in (("a.csv", b"x,y\n1,2\n"), ("b.log", b"one\n\ntwo\n"), ("c.pdf", b"%PDF")):
+        with open(os.path.join(base, "u42", name), "wb") as fh:
+            fh.write(data)
+    files = landing.landing_directory(spark, base)
+    status = {r.path.rsplit("/", 1)[-1]: r for r in landing.load(files).status.collect()}
+    assert (status["a.csv"].status, status["a.csv"].rows, status["a.csv"].owner_id) == ("loaded", 1, 42)
+    assert (status["b.log"].reader, status["b.log"].rows) == ("lines", 2)
+    assert status["c.pdf"].status == "rejected"
+    stream = landing.landing_directory_stream(spark, base)
+    assert stream.isStreaming and stream.columns == files.columns
