@@ -1,0 +1 @@
+"""Reading uploaded files and writing tables: landing area, per-file decoders, sinks."""

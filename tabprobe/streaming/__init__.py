@@ -1,0 +1 @@
+"""The activity log: batch queries and Structured Streaming jobs."""
