@@ -262,7 +262,20 @@ def profile_numeric(
     # ---- pass 2: one grouped pass over tags that depend on pass 1
     live = [(k, s) for k, s in enumerate(stats) if s.n > 0]
     quant_cols = {t.k for t in targets.values()}
-    if live and (histogram or outliers or two_value or quant_cols):
+    if live and (outliers or two_value) and not (histogram or quant_cols):
+        # only counts are needed: one global aggregate, no grouping
+        aggs = []
+        for k, s in live:
+            f = fin[s.name]
+            if outliers and s.std:
+                aggs.append(F.count_if(F.abs((f - F.lit(s.mean)) / F.lit(s.std)) > F.lit(z)).alias(f"o{k}"))
+            if two_value:
+                aggs.append(F.count_if((f > F.lit(s.min)) & (f < F.lit(s.max))).alias(f"m{k}"))
+        r2 = collect_one(df.agg(*aggs)).asDict() if aggs else {}
+        for k, s in live:
+            s.outliers = r2.get(f"o{k}", 0) if outliers else None
+            s.between = r2.get(f"m{k}") if two_value else None
+    elif live and (histogram or outliers or two_value or quant_cols):
         values = df.select(*[fin[s.name].alias(f"v{k}") for k, s in live])
         tags, parts = [], []
         for k, s in live:
