@@ -167,18 +167,22 @@ def clean(
     if thresholds is not None:
         drop_threshold = thresholds.drop_threshold
     columns_before = [f.name for f in df.schema.fields]
+    q = (0.5,) if fill_strategy == "median" else ()
     if remove_duplicates:
-        # one grouping both removes copies and counts them, so no separate count is needed
+        # one grouping both removes copies and counts them; the copies are summed in the profile's first pass
         counted = materialize(_distinct_rows(df, with_copies=True))
         base = counted.drop(COPIES)
-        rows_before = collect_one(counted.agg(F.sum(COPIES).alias("n")))["n"] or 0
+        numeric = [f.name for f in base.schema.fields if is_numeric_type(f.dataType)]
+        ts = profile_table(counted, numeric, extra={"rows_before": F.sum(COPIES)}, quantiles=q)
+        ts.missing.pop(COPIES, None)
+        rows_before = ts.extra["rows_before"] or 0
     else:
-        base, rows_before = df, df.count()
+        base = df
+        numeric = [f.name for f in base.schema.fields if is_numeric_type(f.dataType)]
+        ts = profile_table(base, numeric, quantiles=q)
+        rows_before = ts.rows
     if rows_before == 0:
         return CleanResult(df, 0, 0, 0, columns_before, columns_before)
-    numeric = [f.name for f in base.schema.fields if is_numeric_type(f.dataType)]
-    q = (0.5,) if fill_strategy == "median" else ()
-    ts = profile_table(base, numeric, quantiles=q)
     rows = ts.rows
     present = {name: rows - m for name, m in ts.missing.items()}
     _, keep = _sparse_decision(rows, present, drop_threshold)

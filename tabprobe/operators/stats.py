@@ -161,6 +161,7 @@ class TableStats:
     columns: list[tuple[str, int, T.DataType]]
     missing: dict[str, int]
     numeric: list[ColumnStats]
+    extra: dict = field(default_factory=dict)
 
     @property
     def missing_cells(self) -> int:
@@ -171,16 +172,23 @@ class TableStats:
         return self.rows * len(self.columns)
 
 
-def profile_table(df: DataFrame, columns: list[str] | None = None, **options) -> TableStats:
-    """:func:`profile_numeric` plus the missing count of every column, in the same scans."""
-    missing: dict[str, int] = {}
+def profile_table(
+    df: DataFrame, columns: list[str] | None = None, extra: dict | None = None, **options
+) -> TableStats:
+    """:func:`profile_numeric` plus the missing count of every column, in the same scans.
+
+    ``extra`` maps names to further aggregate expressions computed in the
+    first pass; their values are returned in ``TableStats.extra``.
+    """
+    missing: dict = {"__extra__": dict(extra or {})}
     numeric = profile_numeric(df, columns, _missing_out=missing, **options)
+    extra_values = missing.pop("__extra__")
     cols = [(f.name, i, f.dataType) for i, f in fields(df)]
     rows = numeric[0].rows if numeric else None
     if rows is None:
         rows = missing.pop("__rows__")
     missing.pop("__rows__", None)
-    return TableStats(rows, cols, missing, numeric)
+    return TableStats(rows, cols, missing, numeric, extra_values)
 
 
 def profile_numeric(
@@ -226,13 +234,16 @@ def profile_numeric(
         ]
         if raw_min:
             aggs.append(F.min(col(s.name).cast("double")).alias(f"rawmin{k}"))
+    extra = _missing_out.get("__extra__", {}) if _missing_out is not None else {}
     if _missing_out is not None:
         aggs += [
             F.count_if(is_missing(f.name, f.dataType)).alias(f"allmiss{i}") for i, f in fields(df)
         ]
+        aggs += [e.alias(f"extra_{name}") for name, e in extra.items()]
     r1 = collect_one(df.agg(*aggs))
     if _missing_out is not None:
         _missing_out["__rows__"] = r1["rows"]
+        _missing_out["__extra__"] = {name: r1[f"extra_{name}"] for name in extra}
         for i, f in fields(df):
             _missing_out[f.name] = r1[f"allmiss{i}"]
     targets: dict[tuple[int, int], _Target] = {}
