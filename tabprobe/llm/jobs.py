@@ -21,15 +21,19 @@ def _spans_text(spans):
     )
 
 
+def _of_kinds(kinds):
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     found = pii.personal_data(_table(spark, data_dir, "documents"))
     basic = ("email", "ip", "card", "phone")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
+    counts = [F.size(_of_kinds([k])).cast("long").alias(f"n_{k}") for k in basic]
     return found.select(
         "doc_id",
         *counts,
-        F.sha2(_spans_text(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        F.sha2(_spans_text(_of_kinds(basic)), 256).alias("base_sha256"),
         _spans_text(F.col("spans")).alias("spans"),
         F.transform("spans", lambda s: s["score"]).alias("scores"),
     )
