@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -34,9 +35,13 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
+        self.endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens[rank] = token
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
         self.longest = max(map(len, ranks))
+        self._edges: dict[int, tuple[list, list]] = {}
         self._follows: dict[tuple[int, int], bool] = {}
         self._words: dict[str, bytes] = {}
         self._split = regex.compile(SPLIT_PATTERN)
@@ -47,10 +52,10 @@ class Vocabulary:
         pairs = (line.split() for line in lines.splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def merged(self, data: bytes) -> list[int]:
+    def merged(self, data: bytes, down_to: int = 1) -> list[int]:
         """The encoding by its definition: join the pair of lowest rank until none is left."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             ranked = [(self.ranks.get(a + b, len(self.tokens)), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
             rank, i = min(ranked)
             if rank == len(self.tokens):
@@ -58,14 +63,42 @@ class Vocabulary:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def edges(self, token: int) -> tuple[list, list]:
+        """What stood at the left and at the right edge while a token was merged.
+
+        Each entry is (bytes, rank of the merge that ended it), from the whole token
+        down to a single byte. A token that merging never produces has no entries.
+        """
+        known = self._edges.get(token)
+        if known is None:
+            data = self.tokens[token]
+            known = ([(data, len(self.tokens))],) * 2
+            if len(data) > 1:
+                halves = self.merged(data, down_to=2)
+                if len(halves) == 2:
+                    outer = (self.edges(halves[0])[0], self.edges(halves[1])[1])
+                    known = tuple(
+                        known[k] + [(side[0][0], token)] + side[1:] if side else [] for k, side in enumerate(outer)
+                    )
+                if len(halves) > 2 or not all(known):
+                    known = ([], [])
+            self._edges[token] = known
+        return known
+
     def follows(self, before: int, token: int) -> bool:
-        """Whether an encoding can hold ``before`` and ``token`` side by side; -1 is the start."""
+        """Whether an encoding can hold ``before`` and ``token`` side by side; -1 is the start.
+
+        It cannot if, at some moment of merging, a pair across their border had a
+        lower rank than the merges that were next on either side.
+        """
         known = self._follows.get((before, token))
         if known is None:
             if len(self._follows) >= CACHED_PAIRS:
                 self._follows.clear()
-            pair = [token] if before < 0 else [before, token]
-            known = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+            lefts = self.edges(token)[0]
+            rights = self.edges(before)[1] if before >= 0 else []
+            across = (self.ranks.get(a + b, len(self.tokens)) < min(x, y + 1) for a, x in rights for b, y in lefts)
+            known = bool(lefts) and (before < 0 or bool(rights)) and not any(across)
             self._follows[before, token] = known
         return known
 
@@ -107,18 +140,21 @@ class Prefixes:
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; stored prefixes stay as they are."""
-        first = len(self.last)
         self.data += data
-        for end in range(first, len(self.data) + 1):
-            self.last.append(self._last_token(end))
-
-    def _last_token(self, end: int) -> int:
-        v, data, last = self.vocabulary, self.data, self.last
-        for start in range(max(0, end - v.longest), end):
-            token = v.ranks.get(data[start:end])
-            if token is not None and v.follows(last[start], token):
-                return token
-        raise ValueError("the vocabulary lacks single bytes")
+        for _ in self._grow():
+            pass
+        if len(self.last) <= len(self.data):
+            raise ValueError("the vocabulary lacks single bytes")
+
+    def _grow(self) -> Iterator[int]:
+        """Store the last token of one more prefix at a time; yields the prefix's length."""
+        last, follows = self.last, self.vocabulary.follows
+        base = max(0, len(last) - self.vocabulary.longest)
+        for at, (token, length) in self.vocabulary.endings.iter(self.data[base:].decode("latin-1")):
+            end = base + at + 1
+            if end == len(last) and follows(last[end - length], token):
+                last.append(token)
+                yield end
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of bytes start to stop; returns how many prefixes were worked out.
@@ -130,12 +166,10 @@ class Prefixes:
         tail, old = self.data[stop:], self.last[stop + 1 :]
         self.data, self.last = self.data[:start] + data + tail, self.last[: start + 1]
         resumed, same, done = start + len(data), 0, 0
-        for end in range(start + 1, len(self.data) + 1):
-            token = self._last_token(end)
-            self.last.append(token)
+        for end in self._grow():
             done += 1
             if end > resumed:
-                same = same + 1 if token == old[end - resumed - 1] else 0
+                same = same + 1 if self.last[end] == old[end - resumed - 1] else 0
                 if same >= self.vocabulary.longest:
                     self.last += old[end - resumed :]
                     break
