@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprobe.llm import byte_bpe, pii, simhash
+from tabprobe.llm import byte_bpe, chunks, containment, line_runs, main_text, pii, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,24 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 2 bits."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page and its length in code points."""
+    text = main_text.main_text(_table(spark, data_dir, "pages"))
+    return text.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without runs of lines that an earlier document, or the same one, has already."""
+    return line_runs.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that occurred before, and the documents that keep them."""
+    return chunks.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item: 80% or more of the item's 5-word shingles."""
+    return containment.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
