@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprobe.llm import byte_bpe, chunks, containment, line_runs, main_text, pii, simhash
+from tabprobe.llm import byte_bpe, chunks, containment, line_runs, main_text, neighbours, pii, simhash, toxicity
+
+TOXIC_SCORE = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,30 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item: 80% or more of the item's 5-word shingles."""
     return containment.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def _held_out(doc_id):
+    """A third of all ids, kept from training so that scores can be tested on them."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Toxicity:
+    """A classifier learned from the documents and labels that are not held out."""
+    known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
+    known = known.agg(F.min("toxic").alias("label"), F.max("toxic").alias("other")).filter("label = other")
+    docs = docs.select("doc_id", "text").filter(~_held_out("doc_id"))
+    return toxicity.fit(docs, docs.join(known, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; 1 is predicted from a score of 0.7."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity.score(docs, toxicity_model(docs, _table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)

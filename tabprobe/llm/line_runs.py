@@ -35,19 +35,15 @@ def line_table(docs: DataFrame, text_col: str, min_chars: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            parts = []
             for row, text in zip(b["row"], b["text"]):
                 lines = [s for s in map(str.strip, text.split("\n")) if s]
-                if lines:
-                    sizes = np.fromiter(map(len, lines), dtype=np.int64, count=len(lines))
-                    yield pd.DataFrame(
-                        {
-                            "row": row,
-                            "seq": np.arange(len(lines)),
-                            "line": [xxhash.xxh3_128_digest(s.encode()) for s in lines],
-                            "ahead": _reach(sizes, min_chars),
-                            "back": _reach(sizes[::-1], min_chars)[::-1],
-                        }
-                    )
+                sizes = np.fromiter(map(len, lines), dtype=np.int64, count=len(lines))
+                ids = np.array([xxhash.xxh3_128_digest(s.encode()) for s in lines], dtype=object)
+                reach = _reach(sizes, min_chars), _reach(sizes[::-1], min_chars)[::-1]
+                parts.append((np.full(len(lines), row), np.arange(len(lines)), ids, *reach))
+            if parts:
+                yield pd.DataFrame(dict(zip(("row", "seq", "line", "ahead", "back"), map(np.concatenate, zip(*parts)))))
 
     text = docs.select("row", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return text.mapInPandas(run, "row long, seq int, line binary, ahead int, back int")
