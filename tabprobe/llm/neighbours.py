@@ -23,10 +23,10 @@ from tabprobe.session import materialize
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 4096
 LINKS = 16
-ROUNDS = 5
+ROUNDS = 4
 ENTRY_POINTS = 64
 #: A search goes on while one of so many nearest vectors found has not been visited.
-SEARCH_WIDTH = 160
+SEARCH_WIDTH = 400
 STEP = 8
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 200_000
