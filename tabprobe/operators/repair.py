@@ -22,8 +22,6 @@ from tabprobe.session import materialize
 
 ACTIONS = ("drop_column", "fill_missing", "log_transform", "cap_outliers")
 CHAIN_LIMIT = 8
-MAX_ACTIONS = 10_000
-"""Largest repair list accepted; actions are applied in sequence."""
 
 
 class RepairError(ValueError):
@@ -202,18 +200,18 @@ def apply_wave(df: DataFrame, wave: list[Action]) -> DataFrame:
     raw_min = False
     for a in wave:
         dt = types.get(a.column)
+        if dt is None:
+            continue
         if a.action == "fill_missing":
             strategy = a.strategy or "median"
             if strategy not in STRATEGIES:
                 raise RepairError(f"unknown fill strategy {strategy!r}; use 'median' or 'mean'")
-            if dt is None:
-                continue
             if not is_numeric_type(dt):
                 raise RepairError(f"cannot fill text column {a.column!r} with a {strategy}")
             needed.append(a.column)
             if strategy == "median":
                 quantiles[a.column] = (0.5,)
-        elif a.action in ("log_transform", "cap_outliers") and dt is not None and is_numeric_type(dt):
+        elif a.action in ("log_transform", "cap_outliers") and is_numeric_type(dt):
             needed.append(a.column)
             if a.action == "cap_outliers":
                 quantiles[a.column] = (0.25, 0.75)
@@ -253,8 +251,6 @@ def apply_recommendations(df: DataFrame, actions, finalize: bool = True) -> Data
     (:func:`waves`); the stored table is refreshed every ``CHAIN_LIMIT`` runs.
     """
     actions = _as_actions(actions)
-    if len(actions) > MAX_ACTIONS:
-        raise RepairError(f"a repair list holds at most {MAX_ACTIONS} actions")
     for i, wave in enumerate(waves(actions), start=1):
         df = apply_wave(df, wave)
         if i % CHAIN_LIMIT == 0:
@@ -268,11 +264,8 @@ def request_actions(requests: DataFrame, request_id: int) -> list[Action]:
         requests.where(F.col("request_id") == F.lit(request_id))
         .select("seq", "action", "column_name", "strategy")
         .orderBy("seq")
-        .limit(MAX_ACTIONS + 1)
         .collect()
     )
-    if len(rows) > MAX_ACTIONS:
-        raise RepairError(f"request {request_id} holds more than {MAX_ACTIONS} actions")
     return [Action(r["action"], r["column_name"], r["strategy"]) for r in rows]
 
 
@@ -336,7 +329,7 @@ def repair_until_healthy(
         recs = v["recs"]
         critical = sum(1 for t in v["top"] if t["severity"] == "critical")
         if rnd == 0:
-            stop = not recs
+            stop = not recs or max_rounds == 0
         else:
             stop = (
                 score is None

@@ -104,9 +104,12 @@ def _bin_index(x, edges: list[float]):
     """Number of inner edges <= x: bins hold their left edge, the last also its right.
 
     The arithmetic guess floor((x - lo) / width) can be one bin off next to an
-    edge, so it is checked against the exact edge values on both sides.
+    edge, so it is checked against the exact edge values on both sides. Where
+    neighbouring doubles are not much closer than the edges, the edges are counted.
     """
     bins = len(edges) - 1
+    if edges[-1] - edges[0] < 1e-9 * max(abs(edges[0]), abs(edges[-1])) or edges[-1] - edges[0] < 1e-300:
+        return sum(((x >= F.lit(e)).cast("int") for e in edges[1:-1]), F.lit(0))
     lo, width = edges[0], (edges[-1] - edges[0]) / bins
     guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(bins - 1)).cast("int")
     # edge i is lo + i * width, evaluated with the same double operations as histogram_edges
@@ -123,6 +126,8 @@ def _fine_bin(x, lo: float, hi: float):
     """Monotone bin index in [0, FINE_BINS) over [lo, hi]."""
     if not hi > lo:
         return F.lit(0)
+    if hi - lo < 1e-300:
+        return F.when(x > F.lit(lo), FINE_BINS - 1).otherwise(0)
     scale = FINE_BINS / (hi - lo)
     return F.least(F.floor((x - F.lit(lo)) * F.lit(scale)), F.lit(FINE_BINS - 1)).cast("int")
 

@@ -31,8 +31,8 @@ MISSING_TOKENS = (
     "null",
 )
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def token_to_null(c):
@@ -57,6 +57,7 @@ def _kind_aggs(i: int, c):
         F.count_if(present).alias(f"p{i}"),
         F.count_if(present & ~is_dec).alias(f"nn{i}"),
         F.count_if(present & ~is_int).alias(f"ni{i}"),
+        F.count_if(present & ~c.rlike(INTEGER_PATTERN)).alias(f"nd{i}"),
     ]
 
 
@@ -64,8 +65,8 @@ def infer_column_types(df: DataFrame, tokens_done: bool = False) -> DataFrame:
     """Choose bigint, double or string for every text column in one scan.
 
     bigint when every present value is a signed run of digits that fits in 64
-    bits; double when every present value is a decimal number; string
-    otherwise. A column without present values is double.
+    bits; double when every present value is a decimal number and at least one
+    is not a run of digits; string otherwise. A column without present values is double.
     """
     rows = _infer(df if tokens_done else missing_tokens_to_null(df))
     return df.sparkSession.createDataFrame(
@@ -87,7 +88,7 @@ def _infer(df: DataFrame) -> list[tuple]:
             kind = "double"
         elif non_int == 0:
             kind = "bigint"
-        elif non_num == 0:
+        elif non_num == 0 and r[f"nd{i}"] > 0:
             kind = "double"
         else:
             kind = "string"

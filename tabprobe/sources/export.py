@@ -73,7 +73,12 @@ def _json_value(f: T.StructField):
     c = col(f.name)
     if is_floating_type(f.dataType):
         return finite(f.name, f.dataType)
-    if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(f.dataType, T.TimestampNTZType):
+        # Formatting functions would move it through the session's time zone.
+        text = c.cast("string")
+        base = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+        return F.when(F.length(text) > 19, F.concat(base, F.rpad(F.substring(text, 20, 7), 7, "0"))).otherwise(base)
+    if isinstance(f.dataType, T.TimestampType):
         base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
         frac = F.date_format(c, "SSSSSS")
         return F.when(frac != "000000", F.concat(base, F.lit("."), frac)).otherwise(base)

@@ -280,9 +280,10 @@ def feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = M
     """The activity feed as a stream of new Parquet files, with the log's schema.
 
     ``source`` is a folder, a glob over folders, or ``folder/name.parquet``
-    to follow one file name inside a folder.
+    to follow one file name inside a folder. Old modification times never
+    cause a file to be skipped.
     """
-    r = spark.readStream.schema(LOG_SCHEMA)
+    r = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, last = source.rstrip("/").rpartition("/")

@@ -167,11 +167,11 @@ def test_select_and_exclude(spark):
 
 def test_type_inference(spark):
     df = spark.createDataFrame(
-        [("001", "1.5", "1e3", " 7", "NA", "99999999999999999999")],
-        "a string, b string, c string, d string, e string, f string",
+        [("001", "1.5", "1e3", " 7", "NA", "99999999999999999999", "7\n"), (None, "99999999999999999999") + (None,) * 5],
+        "a string, b string, c string, d string, e string, f string, g string",
     )
     kinds = {r.column_name: r.inferred_type for r in typing.infer_column_types(df).collect()}
-    assert kinds == {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "double", "f": "double"}
+    assert kinds == {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "double", "f": "string", "g": "string"}
 
 
 def test_awkward_column_names(spark):
