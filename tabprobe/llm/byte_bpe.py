@@ -25,8 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A single space between other characters always starts a piece.
 WORD_BREAK = regex.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = regex.compile(r"\s[ ]|[ ]\s")
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 150_000
+CACHED_PAIRS = 250_000
 
 
 class Vocabulary:

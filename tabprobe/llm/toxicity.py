@@ -107,8 +107,11 @@ def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES)
     ignored. Without toxic examples every text scores zero.
     """
     examples = examples.filter(F.col("text").isNotNull() & F.col("label").isin(0, 1))
-    key = F.xxhash64("text")
-    examples = examples.select("text", F.col("label").cast("int").alias("label")).orderBy(key).limit(max_examples)
+    # A share by hash, a little under the bound: no task has to gather or sort the texts.
+    share = min(1.0, 0.95 * max_examples / max(1, examples.count()))
+    if share < 1:
+        examples = examples.filter(F.pmod(F.xxhash64(*examples.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+    examples = examples.select("text", F.col("label").cast("int").alias("label"))
     examples = materialize(examples.repartition(EXAMPLE_PARTS))
     lexicon = _toxic_terms(examples)
     if not lexicon:
