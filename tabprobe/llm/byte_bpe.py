@@ -122,6 +122,10 @@ class Vocabulary:
             out.append(ids)
         return b"".join(out)
 
+    def forget_words(self) -> None:
+        """Free the encodings of words; worker processes outlive their tasks."""
+        self._words.clear()
+
     def _word(self, word: str) -> bytes:
         pieces = (self.encode_piece(p.encode()) for p in self._split.findall(word))
         return np.array([t for ids in pieces for t in ids], dtype="<u4").tobytes()
@@ -216,6 +220,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
         for b in batches:
             ids = [v.encode(t) for t in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+        v.forget_words()
 
     return id_and_text(docs, id_col, text_col).mapInPandas(run, "doc_id long, n_tokens long, ids binary")
 

@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from tabprobe.session import materialize
 
 
+#: Spark's setting for the rows that Python gets at once, its default, and one that suits long texts.
+BATCH_ROWS, DEFAULT_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
+
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, after lowering the session's rows per batch for Python, unless the user has chosen a number."""
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_ROWS, DEFAULT_ROWS) == DEFAULT_ROWS:
+        conf.set(BATCH_ROWS, TEXT_ROWS)
+    return df
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id as a long and the text, a null text as an empty one; other columns are left out."""
-    return docs.select(
+    return text_batches(docs).select(
         docs[id_col].cast("long").alias("doc_id"),
         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
     )
@@ -30,4 +42,4 @@ def numbered(df: DataFrame, column: str = "row") -> DataFrame:
     The numbers are written down before use, so a task that runs again after a
     lost executor reads the same ones.
     """
-    return materialize(df.withColumn(column, F.monotonically_increasing_id()))
+    return materialize(text_batches(df).withColumn(column, F.monotonically_increasing_id()))
