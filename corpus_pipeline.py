@@ -20,9 +20,7 @@ from tabprobe.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier learned from ``labels`` scores under 0.7."""
     model = toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    stored = numbered(docs, "toxicity_row")
-    toxic = toxicity.score(stored, model, id_col="toxicity_row").filter(F.col("score") >= TOXIC_SCORE)
-    return stored.join(toxic.select(F.col("doc_id").alias("toxicity_row")), "toxicity_row", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model, TOXIC_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

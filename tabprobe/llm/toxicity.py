@@ -17,11 +17,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tabprobe.llm.label_model import LabelModel
-from tabprobe.llm.rows import id_and_text
+from tabprobe.llm.rows import id_and_text, text_batches
 from tabprobe.session import materialize
 
 #: At most so many labelled texts are read to find terms and to fit the classifier.
@@ -146,19 +147,29 @@ def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES)
     return Toxicity(dict(zip(lexicon, line.coefficients.toArray().tolist())), line.intercept, model)
 
 
+def score_of(spark: SparkSession, text: Column, model: Toxicity) -> Column:
+    """The score (0 to 1, higher: likelier toxic) of a text column; the whole text is read."""
+    sent = spark.sparkContext.broadcast((model.weights, model.intercept))
+
+    @F.pandas_udf(DoubleType())
+    def run(texts: pd.Series) -> pd.Series:
+        weights, intercept = sent.value
+        heads = frozenset(t[:3] for t in weights)
+        sums = np.array([sum(weights[t] for t in terms(text, heads) if t in weights) for text in texts], dtype=float)
+        return pd.Series(1 / (1 + np.exp(-np.clip(sums + intercept, -50, 50))))
+
+    return run(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def score(docs: DataFrame, model: Toxicity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every row.
+    """``doc_id`` and ``score`` of every row.
 
-    The whole text is read. A null or empty text has no toxic term and scores low;
-    other columns are ignored.
+    A null or empty text has no toxic term and scores low; other columns are ignored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.intercept))
+    rows = id_and_text(docs, id_col, text_col)
+    return rows.select("doc_id", score_of(docs.sparkSession, F.col("text"), model).alias("score"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, intercept = sent.value
-        heads = frozenset(t[:3] for t in weights)
-        for b in batches:
-            sums = np.array([sum(weights[t] for t in terms(text, heads) if t in weights) for text in b["text"]])
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": 1 / (1 + np.exp(-np.clip(sums + intercept, -50, 50)))})
 
-    return id_and_text(docs, id_col, text_col).mapInPandas(run, "doc_id long, score double")
+def without_toxic(docs: DataFrame, model: Toxicity, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows that score under ``threshold``, with all their columns; no row leaves its partition."""
+    return text_batches(docs).filter(score_of(docs.sparkSession, docs[text_col], model) < threshold)

@@ -31,3 +31,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     df = spark.createDataFrame([(1, "some text", 0), (2, None, 1)], "doc_id long, text string, label int")
     for examples in (df, df.limit(0)):
         assert max(r.score for r in toxicity.score(df, toxicity.fit(df, examples)).collect()) < 0.01
+
+
+def test_dropping_toxic_texts_keeps_all_other_rows_and_columns(spark):
+    model = toxicity.Toxicity({"plonk$": 9.0}, -4.0, None)
+    rows = [(1, "a plonk", 5.0), (2, None, 1.0), (2, "", None), (None, "fine", 2.0), (None, "fine", 2.0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    kept = toxicity.without_toxic(df, model, 0.7)
+    assert kept.columns == df.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.filter("doc_id is null or doc_id > 1").collect()))
+    assert toxicity.without_toxic(df.limit(0), model, 0.7).count() == 0
