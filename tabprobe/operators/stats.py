@@ -11,9 +11,9 @@ The plan does not grow with the number of columns:
   the outlier and two-value counts, and a fine histogram with exact per-bin
   min and max. Its size is bounded by columns x bins, whatever the data size;
 * an exact quantile walks the fine histogram to the bin that holds its rank.
-  Binning is monotone, so that bin's [min, max] holds exactly its rows. When
-  the bin holds at most ``max_bracket_rows`` rows, its values are grouped and
-  ranked on the driver; otherwise the bin is split again on its own range.
+  Binning is monotone, so that bin's [min, max] holds exactly its rows. The bin
+  is split again on its own range until it holds a single value. Spark picks the
+  part that holds the rank, and one row per rank reaches the driver.
 
 Only schema-sized results (one row per column) reach the driver.
 """
@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,10 +31,10 @@ from tabprobe.functions import col, fields, finite, is_missing, is_numeric_type
 from tabprobe.session import collect_one, wide_aggregates
 
 FINE_BINS = 1024
-"""Fine bins per column that locate a quantile's rank before exact selection."""
+"""Fine bins per column that first locate a quantile's rank."""
 
-MAX_BRACKET_ROWS = 100_000
-"""Most values one quantile bracket may hold before it is selected exactly."""
+BRACKET_BINS = 65_536
+"""Bins that each later round splits the bracket around a rank into."""
 
 HIST_BINS = 10
 
@@ -141,19 +141,18 @@ class _Target:
     lo: float = 0.0
     hi: float = 0.0
     below: int = 0
-    inside: int = 0
     value: float | None = None
 
     @property
     def resolved(self) -> bool:
         return self.value is not None
 
-    def locate(self, bins: list[tuple[int, int, float, float]], below: int) -> None:
+    def locate(self, bins: list[tuple[int, int, float, float]]) -> None:
         """Narrow the bracket to the fine bin (index, count, min, max) that holds the rank."""
-        cum = below
+        cum = 0
         for _, c, lo, hi in sorted(bins):
             if cum + c > self.rank:
-                self.lo, self.hi, self.below, self.inside = lo, hi, cum, c
+                self.lo, self.hi, self.below = lo, hi, cum
                 return
             cum += c
 
@@ -208,7 +207,6 @@ def profile_numeric(
     distinct: bool = False,
     raw_min: bool = False,
     z: float = 3.0,
-    max_bracket_rows: int = MAX_BRACKET_ROWS,
 ) -> list[ColumnStats]:
     """Statistics of the named numeric columns (default: all), in table order.
 
@@ -273,7 +271,7 @@ def profile_numeric(
             i1 = min(i0 + 1, s.n - 1) if pos > i0 else i0
             wanted.append((k, p, i0, i1, pos - i0))
             for r in (i0, i1):
-                targets.setdefault((k, r), _Target(k, r, s.min, s.max, 0, s.n))
+                targets.setdefault((k, r), _Target(k, r, s.min, s.max))
 
     # ---- pass 2: one grouped pass over tags that depend on pass 1
     live = [(k, s) for k, s in enumerate(stats) if s.n > 0]
@@ -344,9 +342,9 @@ def profile_numeric(
                 acc[2] = max(acc[2], g["hi"])
         for t in targets.values():
             bins = [(b, v[0], v[1], v[2]) for b, v in fine.get(t.k, {}).items()]
-            t.locate(bins, 0)
+            t.locate(bins)
 
-    _resolve_quantiles(df, stats, fin, list(targets.values()), max_bracket_rows)
+    _resolve_quantiles(df, stats, fin, list(targets.values()))
     for k, p, i0, i1, frac in wanted:
         v0, v1 = targets[(k, i0)].value, targets[(k, i1)].value
         stats[k].quantiles[p] = v0 if v0 == v1 or frac == 0 else v0 + (v1 - v0) * frac
@@ -356,73 +354,75 @@ def profile_numeric(
     return stats
 
 
-def _resolve_quantiles(df, stats, fin, targets: list[_Target], max_rows: int) -> None:
-    """Find the value at every target rank exactly."""
-    for _ in range(16):
+def _resolve_quantiles(df, stats, fin, targets: list[_Target]) -> None:
+    """Find the value at every target rank exactly.
+
+    A round splits all open brackets in one scan. Between any two doubles about
+    six rounds are enough, however the values are spread.
+    """
+    while True:
         for t in targets:
-            if not t.resolved and t.lo == t.hi:
+            if t.lo == t.hi:
                 t.value = t.lo
-        wide = [t for t in targets if not t.resolved and t.inside > max_rows]
+        wide = [t for t in targets if not t.resolved]
         if not wide:
-            break
-        before = [t.inside for t in wide]
+            return
         _narrow(df, stats, fin, wide)
-        if all(t.inside >= b for t, b in zip(wide, before)):
-            break  # values too close to split further: few distinct values remain
-    open_ = [t for t in targets if not t.resolved]
-    if not open_:
-        return
-    # each open bracket holds few rows (or few distinct values): group them by value
-    per_target = []
-    for ti, t in enumerate(open_):
-        f = fin[stats[t.k].name]
-        inside = (f >= F.lit(t.lo)) & (f <= F.lit(t.hi))
-        per_target.append(F.when(inside, F.struct(F.lit(ti).alias("t"), f.alias("v"))))
-    rows = (
-        df.select(F.explode(F.array(*per_target)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .groupBy("e.t", "e.v")
-        .count()
-        .collect()
-    )
-    by_target: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-    for ti, t in enumerate(open_):
-        t.value = _value_at(sorted(by_target.get(ti, [])), t.below, t.rank)
 
 
-def _value_at(vals: list[tuple[float, int]], start: int, rank: int) -> float | None:
-    cum = start
-    for v, c in vals:
-        cum += c
-        if cum > rank:
-            return v
-    return vals[-1][0] if vals else None
+def _scale(lo: float, hi: float) -> tuple[str, float, float]:
+    """The scale on which a bracket is split evenly, and the bracket's ends on it.
+
+    Signs are parted first, then magnitudes; values of like magnitude are split as they are.
+    """
+    if lo <= 0 <= hi:
+        return "sign", float((lo > 0) - (lo < 0)), float((hi > 0) - (hi < 0))
+    if max(abs(lo), abs(hi)) / 4 > min(abs(lo), abs(hi)):
+        return "log", _signed_log(lo), _signed_log(hi)
+    return "value", lo, hi
+
+
+def _signed_log(x: float) -> float:
+    return math.log(x) if x > 0 else -math.log(-x)
 
 
 def _narrow(df, stats, fin, wide: list[_Target]) -> None:
-    """Split brackets that hold too many rows into fine bins of their own range."""
+    """Narrow every bracket to the bin of its own range that holds the rank."""
     parts = []
     for ti, t in enumerate(wide):
         f = fin[stats[t.k].name]
         inside = (f >= F.lit(t.lo)) & (f <= F.lit(t.hi))
-        parts.append(
-            F.when(inside, F.struct(F.lit(ti).alias("t"), f.alias("x"), _fine_bin(f, t.lo, t.hi).alias("b")))
-        )
-    groups = (
+        parts.append(F.when(inside, F.struct(F.lit(ti).alias("t"), f.cast("double").alias("x"))))
+
+    def own(values: list):
+        return F.element_at(F.array(*map(F.lit, values)), F.col("t") + 1)
+
+    x = F.col("x")
+    scales, starts, ends = zip(*(_scale(t.lo, t.hi) for t in wide))
+    on_scale = (
+        F.when(own(scales) == "sign", F.signum(x))
+        .when(own(scales) == "log", F.signum(x) * F.log(F.abs(x)))
+        .otherwise(x)
+    )
+    share = (on_scale - own(starts)) / (own(ends) - own(starts))
+    upto = F.sum("c").over(Window.partitionBy("t").orderBy("b"))
+    rank = own([t.rank - t.below for t in wide])
+    held = (
         df.select(F.explode(F.array(*parts)).alias("e"))
         .where(F.col("e").isNotNull())
         .select("e.*")
+        .withColumn("b", F.least(F.greatest(F.floor(share * BRACKET_BINS), F.lit(0)), F.lit(BRACKET_BINS - 1)))
         .groupBy("t", "b")
         .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        .withColumn("before", upto - F.col("c"))
+        .where((F.col("before") <= rank) & (F.col("before") + F.col("c") > rank))
         .collect()
     )
-    bins: dict[int, list] = {}
-    for g in groups:
-        bins.setdefault(g["t"], []).append((g["b"], g["c"], g["lo"], g["hi"]))
-    for ti, t in enumerate(wide):
-        t.locate(bins.get(ti, []), t.below)
+    if len(held) < len(wide):
+        raise ValueError("the table changed while its quantiles were read")
+    for r in held:
+        t = wide[r["t"]]
+        t.lo, t.hi, t.below = r["lo"], r["hi"], t.below + r["before"]
 
 
 def _distinct_counts(df, stats, fin) -> None:

@@ -32,18 +32,29 @@ def test_exact_quantiles_match_numpy_with_gaps_and_ties(spark):
 
 
 def test_narrowing_keeps_quantiles_exact(spark):
-    # a bracket limit of 3 rows forces several rounds of splitting
+    # a long tail, so that most values share the first bins
     rng = random.Random(3)
     values = [rng.lognormvariate(0, 2) for _ in range(2000)] + [7.0] * 500
-    s = profile_numeric(frame(spark, values), quantiles=(0.1, 0.5, 0.9), max_bracket_rows=3)[0]
+    s = profile_numeric(frame(spark, values), quantiles=(0.1, 0.5, 0.9))[0]
     for p in (0.1, 0.5, 0.9):
         assert s.quantiles[p] == pytest.approx(float(np.quantile(values, p)), rel=1e-12)
 
 
+def test_quantiles_are_exact_on_any_scale(spark):
+    rng = random.Random(5)
+    spread = [rng.choice([-1, 1]) * rng.random() * 10.0 ** rng.randint(-307, 307) for _ in range(3001)]
+    close = [1e18 + 128.0 * rng.randint(0, 40) for _ in range(3001)]
+    tiny = [rng.choice([0.0, -0.0, 5e-324, 1e-323, 1.0]) for _ in range(3001)]
+    df = spark.createDataFrame(list(zip(spread, close, tiny)), "a double, b double, c double")
+    for s, values in zip(profile_numeric(df, quantiles=(0.1, 0.5, 0.9)), (spread, close, tiny)):
+        # 3,000 gaps between values: each of these ranks is a whole number
+        assert [s.quantiles[p] for p in (0.1, 0.5, 0.9)] == [sorted(values)[i] for i in (300, 1500, 2700)]
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.integers(-50, 50).map(float), st.none()), min_size=1, max_size=60))
 def test_median_property(spark, values):
-    s = profile_numeric(frame(spark, values), quantiles=(0.5,), max_bracket_rows=4)[0]
+    s = profile_numeric(frame(spark, values), quantiles=(0.5,))[0]
     fin = finite_of(values)
     if not fin:
         assert s.median is None
