@@ -165,19 +165,16 @@ def open_connection_deliveries(
     'Open at t' (opened_at <= t < closed_at, or still open) is a range
     condition; connections are cut into time buckets so it becomes an
     equi-join on (account, bucket) for owned events and on bucket for
-    ownerless ones, followed by the exact interval test. Buckets span only the
-    batch's time range, so a connection that stays open adds a bounded number
-    of rows.
+    ownerless ones, followed by the exact interval test. Only buckets that
+    hold events count, so one event from long ago adds one row per connection
+    at most.
     """
     ev = events.withColumn("_b", _bucket(F.col("timestamp"), bucket_seconds))
-    span = ev.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).collect()[0]
-    if span["lo"] is None:
-        return _empty_deliveries(events)
-    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
-    start = F.greatest(_bucket(F.col("opened_at"), bucket_seconds), lo)
-    end = F.least(F.coalesce(_bucket(F.col("closed_at"), bucket_seconds), hi), hi)
-    buckets = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<bigint>"))
-    conn = subscriptions.select("sub_id", "uid", "opened_at", "closed_at", F.explode(buckets).alias("_cb"))
+    # One row; its size follows the hours that the events cover, not their number.
+    held = F.broadcast(ev.agg(F.collect_set("_b").alias("_held")))
+    start, end = (_bucket(F.col(c), bucket_seconds) for c in ("opened_at", "closed_at"))
+    during = F.filter("_held", lambda b: (b >= start) & (end.isNull() | (b <= end)))
+    conn = subscriptions.crossJoin(held).select("sub_id", "uid", "opened_at", "closed_at", F.explode(during).alias("_cb"))
     is_open = (F.col("opened_at") <= F.col("timestamp")) & (
         F.col("closed_at").isNull() | (F.col("timestamp") < F.col("closed_at"))
     )
@@ -189,14 +186,6 @@ def open_connection_deliveries(
     return owned.select(*cols).unionByName(ownerless.select(*cols))
 
 
-def _empty_deliveries(events: DataFrame) -> DataFrame:
-    spark = events.sparkSession
-    schema = T.StructType(
-        [T.StructField("sub_id", T.LongType()), T.StructField("uid", T.LongType())] + events.schema.fields
-    )
-    return spark.createDataFrame([], schema)
-
-
 def subscriber_deliveries(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Every (event, subscriber) for always-connected subscribers: owned events go to
     their owner, ownerless events go to everyone. Every input row is delivered,

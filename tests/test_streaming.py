@@ -111,3 +111,17 @@ def test_landing_stream_processes_each_file_once(spark, scratch):
     assert got == [(1, "loaded"), (2, "rejected"), (3, "loaded")]
     working = spark.read.parquet(f"{base}/out/working")
     assert working.where(F.col("file_id") == 1).count() == 2
+
+
+def test_an_old_event_beside_a_new_one_reaches_the_connections_open_then(spark):
+    events = spark.sql(
+        "select * from values (1L, timestamp'1971-01-01 10:30:00', 7L), (2L, timestamp'2026-01-01 10:30:00', 7L), "
+        "(3L, timestamp'2026-01-01 10:45:00', null) as e(id, timestamp, owner_id)"
+    )
+    connections = spark.sql(
+        "select * from values (1L, 7L, timestamp'1970-06-01 00:00:00', null), (2L, 8L, timestamp'2026-01-01 10:40:00', null), "
+        "(3L, 7L, timestamp'2026-01-01 10:00:00', timestamp'2026-01-01 10:45:00') as c(sub_id, uid, opened_at, closed_at)"
+    )
+    found = eventlog.open_connection_deliveries(events, connections)
+    assert sorted((r.sub_id, r.id) for r in found.collect()) == [(1, 1), (1, 2), (1, 3), (2, 3), (3, 2)]
+    assert eventlog.open_connection_deliveries(events.limit(0), connections).count() == 0
