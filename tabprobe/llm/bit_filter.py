@@ -15,9 +15,9 @@ def build(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
     """The filter of a long column, 2 ** bits bits as bytes; built with partial aggregates."""
     slot = F.shiftrightunsigned(column, 64 - bits)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{column}`, {64 - bits}) & 31 as int))")
-    words = hashes.groupBy(F.shiftright(slot, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = hashes.groupBy(F.shiftright(slot, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (bits - 5), dtype="<u4")
-    out[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).astype("<u4")
+    out[words["at"].to_numpy()] = words["bits"].to_numpy().astype("<u4")
     return out.view(np.uint8)
 
 

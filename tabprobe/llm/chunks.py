@@ -7,7 +7,6 @@ inserted before a passage moves the passage's chunks but does not change them.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,10 +41,28 @@ def cuts(data: bytes, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunk_table(docs: DataFrame, text_col: str, chunk_bytes: int, repeated=None) -> DataFrame:
-    """One row per chunk of ``docs``: its document's ``row``, bytes ``start`` to ``end`` and ``digest``.
+def passages(data: bytes, chunk_bytes: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the least runs of whole chunks that cover ``min_bytes``.
 
-    With ``repeated``, a broadcast bit filter, only chunks whose digest passes it.
+    From every chunk one run leads forward and one back, so that together they cover
+    any longer run to both of its ends. No run begins or ends inside a character.
+    """
+    inner = np.append((np.frombuffer(data, dtype=np.uint8) & 0xC0) == 0x80, False)
+    ends = cuts(data, chunk_bytes)
+    for _ in range(3):
+        ends = ends + inner[ends]
+    edges = np.unique(np.append(0, ends))
+    last = np.searchsorted(edges, edges + min_bytes)
+    first = np.searchsorted(edges, edges - min_bytes, side="right") - 1
+    forward, back = np.flatnonzero(last < len(edges)), np.flatnonzero(first >= 0)
+    runs = np.unique(np.concatenate((forward * len(edges) + last[forward], first[back] * len(edges) + back)))
+    return edges[runs // len(edges)], edges[runs % len(edges)]
+
+
+def passage_table(docs: DataFrame, text_col: str, chunk_bytes: int, min_bytes: int, repeated=None) -> DataFrame:
+    """One row per passage of ``docs``: its document's ``row``, bytes ``start`` to ``end`` and ``digest``.
+
+    With ``repeated``, a broadcast bit filter, only passages whose digest passes it.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,9 +70,8 @@ def chunk_table(docs: DataFrame, text_col: str, chunk_bytes: int, repeated=None)
             parts = []
             for row, text in zip(b["row"], b["text"]):
                 data = text.encode()
-                if data:
-                    ends = cuts(data, chunk_bytes)
-                    starts = np.concatenate(([0], ends[:-1]))
+                if len(data) >= max(1, min_bytes):
+                    starts, ends = passages(data, chunk_bytes, min_bytes)
                     digests = [xxhash.xxh3_64_intdigest(data[x:y]) for x, y in zip(starts.tolist(), ends.tolist())]
                     digests = np.array(digests, dtype=np.uint64)
                     columns = (np.full(len(ends), row), starts, ends, digests.view(np.int64))
@@ -68,50 +84,44 @@ def chunk_table(docs: DataFrame, text_col: str, chunk_bytes: int, repeated=None)
     return text.mapInPandas(run, "row long, start int, end int, digest long")
 
 
-def repeated_chunks(docs: DataFrame, text_col: str, chunk_bytes: int) -> DataFrame:
-    """The chunk table without most chunks that occur once.
+def repeated_passages(docs: DataFrame, text_col: str, chunk_bytes: int, min_bytes: int) -> DataFrame:
+    """The passage table without most passages that occur once.
 
     Digests alone are counted first. Cutting the texts a second time is cheaper
-    than moving the places of all chunks between machines.
+    than moving the places of all passages between machines.
     """
-    counts = chunk_table(docs, text_col, chunk_bytes).groupBy("digest").count().filter("count > 1")
+    counts = passage_table(docs, text_col, chunk_bytes, min_bytes).groupBy("digest").count().filter("count > 1")
     repeated = docs.sparkSession.sparkContext.broadcast(bit_filter.build(counts, "digest", FILTER_BITS))
-    return materialize(chunk_table(docs, text_col, chunk_bytes, repeated))
+    return materialize(passage_table(docs, text_col, chunk_bytes, min_bytes, repeated))
 
 
-def repeated_spans(chunks: DataFrame, min_bytes: int) -> DataFrame:
-    """``row``, ``spans`` and ``sources``: per document, the stretches of chunks that occurred before.
+def repeated_spans(found: DataFrame) -> DataFrame:
+    """``row``, ``spans`` and ``sources``: per document, the bytes of passages that occurred before.
 
-    Neighbouring repeated chunks are one stretch; stretches under ``min_bytes`` are
-    left out. ``sources`` are the rows that hold the first copies.
+    Passages that overlap or touch are one span. ``sources`` are the rows where the
+    passages occur first.
     """
     place = F.struct("row", "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    later = chunks.join(first.filter("copies > 1"), "digest").filter(place != F.col("first"))
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    later = found.join(first.filter("copies > 1"), "digest").filter(place != F.col("first"))
     per_row = later.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", F.col("first.row").alias("source")))).alias("found")
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"),
+        F.sort_array(F.collect_set("first.row")).alias("sources"),
     )
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for row, found in zip(b["row"], b["found"]):
+            for found in b["found"]:
                 spans: list[list[int]] = []
-                shares: list[Counter[int]] = []  # bytes of each stretch by the row that has them first
-                for c in found:
-                    if not spans or spans[-1][1] != c["start"]:
-                        spans.append([c["start"], c["end"]])
-                        shares.append(Counter())
-                    spans[-1][1] = c["end"]
-                    shares[-1][c["source"]] += c["end"] - c["start"]
-                kept = [(s, x) for s, x in zip(spans, shares) if s[1] - s[0] >= min_bytes]
-                if kept:
-                    # Short chunks also match by chance, so a source has to give half the least length.
-                    sources = {r for _, x in kept for r, n in x.items() if 2 * n >= min_bytes or n == max(x.values())}
-                    out.append((row, [s for s, _ in kept], sorted(sources)))
-            yield pd.DataFrame(out, columns=["row", "spans", "sources"])
-
-    return per_row.mapInPandas(stretches, "row long, spans array<array<int>>, sources array<long>")
+                for p in found:
+                    if not spans or spans[-1][1] < p["start"]:
+                        spans.append([p["start"], p["end"]])
+                    spans[-1][1] = max(spans[-1][1], p["end"])
+                out.append(spans)
+            yield pd.DataFrame({"row": b["row"], "spans": out, "sources": b["sources"]})
+
+    return per_row.mapInPandas(join, "row long, spans array<array<int>>, sources array<long>")
 
 
 @F.pandas_udf(StringType())
@@ -123,8 +133,7 @@ def _cut_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
             for start, end in gone:
                 left.append(data[at:start])
                 at = end
-            # A cut can fall inside a character that both texts share in part.
-            text = b"".join([*left, data[at:]]).decode(errors="ignore")
+            text = b"".join([*left, data[at:]]).decode()
         out.append(text)
     return pd.Series(out, dtype=object)
 
@@ -134,17 +143,18 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """``docs`` without passages that occurred before, with ``removed_bytes`` and ``first_ids``.
 
-    A passage is a stretch of whole chunks, each equal to one in an earlier row or
-    further up in the text, of ``min_bytes`` bytes or more; its first copy stays.
-    ``first_ids`` lists the ids of the documents that keep the first copies. All
-    columns and rows are kept; null and empty texts stay as they are. New columns
-    get underscores where ``docs`` has their names already.
+    A passage is a run of whole chunks of ``min_bytes`` bytes or more that stands as a
+    whole in an earlier row or further up in the text; its first copy stays. Chunks
+    that are known from different places only are no passage. ``first_ids`` lists the
+    ids of all documents where the removed passages occur first. All columns and rows
+    are kept; null and empty texts stay as they are. New columns get underscores where
+    ``docs`` has their names already.
     """
     size, origin = free_name(docs, "removed_bytes"), free_name(docs, "first_ids")
     lower = [c.lower() for c in docs.columns]
     stored = numbered(docs.toDF(*(f"c{i}" for i in range(len(lower)))))
     text, doc_id = f"c{lower.index(text_col.lower())}", f"c{lower.index(id_col.lower())}"
-    spans = materialize(repeated_spans(repeated_chunks(stored, text, chunk_bytes), min_bytes))
+    spans = materialize(repeated_spans(repeated_passages(stored, text, chunk_bytes, min_bytes)))
     ids = (
         spans.select("row", F.explode("sources").alias("source"))
         .join(stored.select(F.col("row").alias("source"), F.col(doc_id).alias("id")), "source")

@@ -42,6 +42,31 @@ def test_finds_shared_passages_and_leaves_the_rest_alone(spark):
             assert got[i].text == text and got[i].removed_bytes == 0 and got[i].first_ids_ == []
 
 
+def test_chunks_known_from_different_documents_are_no_passage(spark):
+    rng = random.Random(5)
+    text = prose(rng, 100).replace("é", "e")
+    edges = [0, *cuts(text.encode()).tolist()]
+    parts = [text[a:b] for a, b in zip(edges, edges[3:])]
+    assert max(map(len, parts)) < 300 < len(text)
+    rows = [(i, f"{prose(rng, 20)} {part} {prose(rng, 20)}") for i, part in enumerate(parts)] + [(99, text)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in drop_repeated_passages(df, min_bytes=300).collect()}
+    assert got[99].text == text and got[99].first_ids == []
+
+
+def test_names_every_source_and_keeps_characters_whole(spark):
+    rng = random.Random(6)
+    long, short = prose(rng, 200), prose(rng, 40)
+    accents = "".join(rng.choices("éèàü", k=4000))
+    changed = "".join(rng.choice("éèàü") if rng.random() < 0.01 else c for c in accents)
+    rows = [(1, long), (2, short), (3, f"{long} {short}"), (4, accents), (5, changed)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in drop_repeated_passages(df).collect()}
+    assert got[3].first_ids == [1, 2] and got[5].removed_bytes > 0
+    for i, text in rows:
+        assert len(got[i].text.encode()) + got[i].removed_bytes == len(text.encode())
+
+
 def test_odd_rows(spark):
     text = prose(random.Random(4), 100)
     df = spark.createDataFrame([(1, None), (1, text), (1, text), (None, text), (2, "")], "doc_id long, text string").coalesce(1)
