@@ -1,7 +1,7 @@
 """Toxicity by weak supervision.
 
-Lexicon voters (terms that labelled toxic texts hold far more often than others)
-and pattern voters look at every training text. A generative model learns from
+Lexicon voters (terms that labelled toxic texts hold significantly more often than
+others, grouped by how much more often) and pattern voters look at every training text. A generative model learns from
 their votes alone how far to trust each, and gives every text a probability. A
 linear classifier over the terms is then trained on those probabilities.
 """
@@ -29,8 +29,10 @@ from tabprobe.session import materialize
 MAX_EXAMPLES = 20_000
 EXAMPLE_PARTS = 12
 MAX_TERMS = 2_000
-LEAST_TEXTS = 8
-LEAST_RATIO = 200.0
+#: A term needs so much evidence (the G statistic of a likelihood-ratio test, above what chance gives
+#: among some 100,000 terms) and so many times the share of clean texts.
+LEAST_EVIDENCE = 20.0
+LEAST_RATIO = 5.0
 LEXICONS = 8
 STEMS = (4, 5, 6)
 
@@ -60,14 +62,9 @@ def terms(text: str, heads: frozenset[str] | None = None) -> set[str]:
     return {w + "$" for w in words} | {w[:n] for n in STEMS for w in words if len(w) >= n}
 
 
-def _lexicon_of(term: str) -> int:
-    """Terms with the same first letters go to one lexicon."""
-    return sum(map(ord, term[:3])) % LEXICONS
-
-
-def votes_of(found: set[str], text: str) -> int:
+def votes_of(found: list[str], text: str, lexicon_of: dict[str, int]) -> int:
     """One bit per voter that speaks up: a lexicon or pattern that is found, or the one that finds no term."""
-    votes = sum(1 << v for v in {_lexicon_of(t) for t in found})
+    votes = sum(1 << v for v in {lexicon_of[t] for t in found})
     votes |= sum(1 << LEXICONS + i for i, p in enumerate(PATTERNS) if p(text))
     return votes if found else votes | 1 << VOTERS - 1
 
@@ -80,8 +77,12 @@ class Toxicity(NamedTuple):
     voters: LabelModel | None
 
 
-def _toxic_terms(examples: DataFrame) -> list[str]:
-    """Terms of the labelled texts that occur in a far larger share of the toxic ones."""
+def _toxic_terms(examples: DataFrame) -> dict[str, int]:
+    """Terms that occur in a significantly larger share of the toxic texts, and the lexicon of each.
+
+    Each lexicon holds terms of up to twice the ratio of the one before, so that
+    ambiguous terms do not share a voter with clear ones.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {0: Counter(), 1: Counter()}
@@ -92,11 +93,21 @@ def _toxic_terms(examples: DataFrame) -> list[str]:
         yield pd.DataFrame(rows, columns=["term", "toxic", "clean"])
 
     totals = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
+    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    if not toxic or not clean:
+        return {}
     counts = examples.select("text", "label").mapInPandas(count, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = lambda c, label: (F.col(c) + 0.5) / (totals.get(label, 0) + 1)
-    found = counts.filter((F.col("toxic") >= LEAST_TEXTS) & (share("toxic", 1) >= LEAST_RATIO * share("clean", 0)))
-    return [r.term for r in found.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect()]
+    part = lambda n: n * F.log(F.greatest(n, F.lit(1)).cast("double"))
+    a, b, every = F.col("toxic"), F.col("clean"), toxic + clean
+    cells = part(a) + part(b) + part(toxic - a) + part(clean - b)
+    margins = part(a + b) + part(every - a - b) + part(F.lit(toxic)) + part(F.lit(clean))
+    evidence = 2 * (cells - margins + part(F.lit(every)))
+    ratio = (a + 0.5) / (toxic + 1) / ((b + 0.5) / (clean + 1))
+    found = counts.select("term", evidence.alias("evidence"), ratio.alias("ratio"))
+    found = found.filter((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("ratio") >= LEAST_RATIO))
+    best = found.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
+    return {r.term: min(LEXICONS - 1, int(np.log2(r.ratio / LEAST_RATIO))) for r in best}
 
 
 def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Toxicity:
@@ -114,15 +125,16 @@ def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES)
         examples = examples.filter(F.pmod(F.xxhash64(*examples.columns), F.lit(1_000_000)) < int(share * 1_000_000))
     examples = examples.select("text", F.col("label").cast("int").alias("label"))
     examples = materialize(examples.repartition(EXAMPLE_PARTS))
-    lexicon = _toxic_terms(examples)
-    if not lexicon:
+    lexicon_of = _toxic_terms(examples)
+    if not lexicon_of:
         return Toxicity({}, -50.0, None)
+    lexicon = list(lexicon_of)
     known, heads = frozenset(lexicon), frozenset(t[:3] for t in lexicon)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [sorted(terms(t, heads) & known) for t in b["text"]]
-            votes = [votes_of(f, t) for f, t in zip(found, b["text"])]
+            votes = [votes_of(f, t, lexicon_of) for f, t in zip(found, b["text"])]
             yield pd.DataFrame({"terms": found, "votes": votes, "label": b["label"]})
 
     cast = "terms array<string>, votes int, label int"
@@ -133,8 +145,9 @@ def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES)
     bits = np.arange(VOTERS)
     spread = lambda v: (np.asarray(v, dtype=np.int64)[:, None] >> bits & 1).astype(float)
     table = spread(combined["votes"])
-    start = np.where(table[:, :LEXICONS].any(axis=1), 0.9, 0.01)
-    model = LabelModel(table, combined["-1"].to_numpy(dtype=float), combined[["0", "1"]].to_numpy(dtype=float).T, start)
+    known_counts = combined[["0", "1"]].to_numpy(dtype=float).T
+    start = (known_counts[1] + 0.05) / (known_counts.sum(axis=0) + 1)
+    model = LabelModel(table, combined["-1"].to_numpy(dtype=float), known_counts, start)
 
     every = np.arange(1 << len(bits))
     chance = F.element_at(F.array(*map(F.lit, model.posterior(spread(every)).round(6).tolist())), F.col("votes") + 1)

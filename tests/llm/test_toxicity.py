@@ -27,6 +27,20 @@ def test_tells_toxic_texts_of_unseen_documents(spark):
     assert sum(s >= 0.7 for i, s in scores if i in toxic) >= 0.95 * len(toxic)
 
 
+def test_wrong_labels_and_quoted_insults_do_not_hide_the_terms(spark):
+    rows = []
+    for i, text, label in corpus(1500, 3):
+        if not label and i % 50 == 1:
+            text += f" they said {INSULTS[i % 3]} to me"
+        rows.append((i, text, 0 if i % 100 == 0 else label))
+    seen = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    unseen = list(corpus(600, 4))
+    scored = toxicity.score(spark.createDataFrame(unseen, "doc_id long, text string, label int"), toxicity.fit(seen, seen))
+    scores = {r.doc_id: r.score for r in scored.collect()}
+    assert sum(scores[i] >= 0.7 for i, _, label in unseen if label) >= 0.9 * 120
+    assert all(scores[i] < 0.7 for i, _, label in unseen if not label)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     df = spark.createDataFrame([(1, "some text", 0), (2, None, 1)], "doc_id long, text string, label int")
     for examples in (df, df.limit(0)):
