@@ -17,6 +17,18 @@ NUMBER_GROUPS = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number by its country.
+IBAN_LENGTHS = {
+    code: int(n)
+    for n, codes in (
+        part.split(":")
+        for part in "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+        "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+        "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA "
+        "30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU".split()
+    )
+    for code in codes.split(",")
+}
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 KINDS = ("email", "ip", "card", "phone", "iban")
@@ -92,6 +104,26 @@ def _digits(pattern: re.Pattern, text: str, least: int, most: int) -> Iterator[t
             yield m.start(), m.end(), digits
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers without the upper-case words or numbers that follow them.
+
+    A number ends where its country's length says; without a known length, at the
+    last group that makes the checksum right.
+    """
+    m = IBAN.search(text)
+    while m:
+        ends = [m.start() + i for i in range(1, len(m[0]) + 1) if i == len(m[0]) or m[0][i] == " "]
+        length = IBAN_LENGTHS.get(m[0][:2])
+        for end in reversed(ends):
+            account = text[m.start() : end].replace(" ", "")
+            if (len(account) == length if length else len(account) >= 12) and mod97(account):
+                yield m.start(), end
+                break
+        else:
+            end = m.start() + 4
+        m = IBAN.search(text, end)
+
+
 def _score(text: str, kind: str, start: int) -> float:
     near = set(WORD.findall(text[max(0, start - CONTEXT_CHARS) : start].lower()))
     step = any(w in near for w in FOR_WORDS[kind]) - any(w in near for w in AGAINST_WORDS[kind])
@@ -104,7 +136,7 @@ def find_spans(text: str) -> list[Span]:
     found += [("ip", s, e) for s, e in _addresses(text)]
     found += [("card", s, e) for s, e, digits in _digits(CARD, text, 13, 19) if luhn(digits)]
     found += [("phone", s, e) for s, e, _ in _digits(PHONE, text, 9, 15)]
-    found += [("iban", m.start(), m.end()) for m in IBAN.finditer(text) if mod97(m.group().replace(" ", ""))]
+    found += [("iban", s, e) for s, e in _accounts(text)]
     return [Span(kind, s, e, _score(text, kind, s)) for kind, s, e in found]
 
 

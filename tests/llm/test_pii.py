@@ -42,6 +42,13 @@ def test_account_numbers_need_a_right_checksum_and_context_moves_the_score():
     assert near.score > far.score
 
 
+def test_account_numbers_end_before_the_next_word_or_number():
+    belgian, german = "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"
+    for after in (" BIC GKCCBEBB", " BANK", f" {german}", ".", ""):
+        spans = [(s.start, s.end) for s in find_spans(belgian + after) if s.kind == "iban"]
+        assert spans[0] == (0, 19) and len(spans) == 1 + (german in after)
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 2_000_000, "1" * 2_000_000, "1." * 500_000, "+1" + " " * 1_000_000, "a@" * 300_000):
         find_spans(text)
