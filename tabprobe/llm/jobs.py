@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprobe.llm import byte_bpe, chunks, containment, line_runs, main_text, neighbours, pii, simhash, toxicity
+from tabprobe.llm import (
+    byte_bpe,
+    chunks,
+    containment,
+    line_runs,
+    main_text,
+    neighbours,
+    pii,
+    secrets,
+    simhash,
+    toxicity,
+    whitening,
+)
 
 TOXIC_SCORE = 0.7
 
@@ -105,3 +117,39 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the passwords, keys and tokens in every document."""
+    found = secrets.secrets(_table(spark, data_dir, "documents"))
+    basic = ("assign", "access", "hex")
+    counts = [F.size(_of_kinds([k])).cast("long").alias(f"n_{k}") for k in basic]
+    base_sha256 = F.sha2(_spans_text(_of_kinds(basic)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base_sha256, _spans_text(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings' coordinates on their eight strongest components, scaled to unit variance.
+
+    One row per embedding and component. ``deviation`` is the embedding's squared
+    distance from the mean in units of 1/n, ``explained`` the component's share of the
+    variance, and ``identity_error`` how far the result is from being white.
+    """
+    rows = whitening.fixed_point(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024, 100_000)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(rows, components=8)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    white = whitening.whiten(rows, model)
+    error = whitening.identity_error(white)
+    share = [float(v / model.total_variance) if model.total_variance > 0 else None for v in model.variances]
+    white = whitening.deviations(white, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return white.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*(F.lit(v).cast("double") for v in share)), F.col("at") + 1).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
