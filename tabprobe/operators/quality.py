@@ -301,6 +301,50 @@ def analyze(
     return Analysis(table, thresholds, duplicates_removed, original_rows, df.sparkSession)
 
 
+def column_moments(values: DataFrame, keys: list[str], thresholds: Thresholds = DEFAULT) -> DataFrame:
+    """Statistics of the non-null ``x`` of every group, as the rules need them.
+
+    Gives n, mean, std, lo, hi, skewness, outliers, outlier_pct and near_constant.
+    """
+    moments = values.groupBy(*keys).agg(
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+        F.skewness("x").alias("g1"),
+    )
+    dev = F.abs((F.col("x") - F.col("mean")) / F.col("std"))
+    second = (
+        values.join(moments.select(*keys, "mean", "std", "lo", "hi"), keys)
+        .groupBy(*keys)
+        .agg(
+            F.count_if((F.col("std") > 0) & (dev > F.lit(thresholds.z))).alias("outliers"),
+            F.count_if((F.col("x") > F.col("lo")) & (F.col("x") < F.col("hi"))).alias("between"),
+        )
+    )
+    n = F.col("n")
+    outl = F.coalesce("outliers", F.lit(0)).cast("bigint")
+    return moments.join(second, keys, "left").select(
+        *keys,
+        "n",
+        "mean",
+        "std",
+        "lo",
+        "hi",
+        F.when((n >= 3) & F.col("g1").isNotNull(), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skewness"),
+        outl.alias("outliers"),
+        F.when(n > 0, F.lit(100.0) * outl / n).alias("outlier_pct"),
+        ((n > 0) & ((F.col("std") == 0) | (F.coalesce("between", F.lit(0)) == 0))).alias("near_constant"),
+    )
+
+
+def column_findings(moments: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:
+    """``moments`` (with ordinal and column_name) and an array ``issues`` of each column's findings."""
+    stat = F.struct(*(F.col(f.name) for f in STAT_TYPE.fields))
+    return moments.withColumn("cols", F.array(stat)).selectExpr("*", f"{column_rules_sql(thresholds)} AS issues").drop("cols")
+
+
 def grouped_quality(
     cells: DataFrame,
     sizes: DataFrame,
@@ -331,39 +375,18 @@ def grouped_quality(
     x = v.try_cast("double")
     fin = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
     values = cells.join(numeric, gk, "left_semi").select(*gk, fin.alias("x"))
-    moments = values.groupBy(*gk).agg(
-        F.count("x").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-        F.skewness("x").alias("g1"),
-    )
-    dev = F.abs((F.col("x") - F.col("mean")) / F.col("std"))
-    second = (
-        values.join(moments.select(*gk, "mean", "std", "lo", "hi"), gk)
-        .groupBy(*gk)
-        .agg(
-            F.count_if((F.col("std") > 0) & (dev > F.lit(thresholds.z))).alias("outliers"),
-            F.count_if((F.col("x") > F.col("lo")) & (F.col("x") < F.col("hi"))).alias("between"),
-        )
-    )
-    n = F.col("n")
-    outl = F.coalesce("outliers", F.lit(0)).cast("bigint")
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
     stat = F.struct(
         F.col("column_name").alias("column_name"),
         F.col("column_ordinal").cast("int").alias("ordinal"),
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
-        F.col("mean").alias("mean"),
-        F.col("std").alias("std"),
-        F.when((n >= 3) & F.col("g1").isNotNull(), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skewness"),
-        outl.alias("outliers"),
-        F.when(n > 0, F.lit(100.0) * outl / n).alias("outlier_pct"),
-        ((n > 0) & ((F.col("std") == 0) | (F.coalesce("between", F.lit(0)) == 0))).alias("near_constant"),
+        n.alias("n"),
+        *(F.col(c) for c in ("mean", "std", "skewness")),
+        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
+        F.col("outlier_pct"),
+        F.coalesce("near_constant", F.lit(False)).alias("near_constant"),
     )
     per_table_cols = (
-        numeric.join(moments, gk, "left")
-        .join(second, gk, "left")
+        numeric.join(column_moments(values, gk, thresholds), gk, "left")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct(F.col("column_ordinal").alias("o"), stat.alias("s")))).alias("c"))
         .select(key, F.transform("c", lambda e: e["s"]).alias("cols"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.session import materialize, session_conf
+from tabprobe.sources import decoders
 
 FILES_PER_BATCH = "64"
 """Files per Arrow batch sent to the decoders; a row holds a whole file's bytes."""
@@ -29,7 +30,7 @@ def decoded(routed: DataFrame, fallback_lines: bool = True) -> DataFrame:
     """:func:`decode`, run now with small Arrow batches, and stored for reuse."""
     with session_conf(routed.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": FILES_PER_BATCH}):
         return materialize(decode(routed, fallback_lines))
-from tabprobe.sources import decoders
+
 
 ACCEPTED = ("csv", "xlsx", "xls", "json", "log", "txt")
 TABLE_FORMATS = ("csv", "json", "xlsx")
@@ -149,8 +150,15 @@ def load(files: DataFrame) -> Landing:
         "file_id",
         "left",
     )
-    cells = stored.where(F.col("kind") == "cell").select(
-        "file_id", "reader", "row_no", "row_key", "column_ordinal", "column_name", "value"
+    cells = stored.where(F.col("kind") != "file").select(
+        "file_id",
+        "reader",
+        "row_no",
+        "row_key",
+        "column_ordinal",
+        "column_name",
+        "value",
+        (F.col("kind") == "date").alias("is_date"),
     )
     return Landing(routed, status, cells)
 
@@ -164,14 +172,14 @@ def read_cells(files: DataFrame, fmt: str) -> DataFrame:
         F.col("extension").isin(*TABLE_FORMATS) & (sniffed_format(F.col("content")) == fmt)
     )
     routed = chosen.withColumns({"reader": F.lit(fmt), "pre_status": F.lit(None).cast("string")})
-    return decoded(routed, fallback_lines=False).where(F.col("kind") == "cell")
+    return decoded(routed, fallback_lines=False).where(F.col("kind") != "file")
 
 
 def read_lines(files: DataFrame, extensions: tuple[str, ...] = ("log", "txt")) -> DataFrame:
     """Cells of headerless text files: one ``Log Entry`` per non-blank line, kept whole."""
     chosen = files.withColumn("extension", extension(F.col("path"))).where(F.col("extension").isin(*extensions))
     routed = chosen.withColumns({"reader": F.lit("lines"), "pre_status": F.lit(None).cast("string")})
-    return decoded(routed, fallback_lines=False).where(F.col("kind") == "cell")
+    return decoded(routed, fallback_lines=False).where(F.col("kind") != "file")
 
 
 def landing_table(spark: SparkSession, path: str) -> DataFrame:
