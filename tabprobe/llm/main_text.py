@@ -30,38 +30,66 @@ AROUND_WORDS = set(
     "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo related replies "
     "share sharing sidebar skip social sponsor sponsored subscribe toolbar widget contentinfo complementary alert".split()
 )
+#: Readers' texts, whose own elements may be marked as articles too.
+REPLY_WORDS = {"comment", "comments", "disqus", "replies", "related"}
+#: Words beside them in such names that say nothing, and first words of names that describe another element.
+PLAIN_WORDS = set(
+    "article articles area bar body bottom box button buttons container content form group inner item items left link "
+    "links list main media outer page post posts right section signup site text this title top wrap wrapper".split()
+)
+STATE_WORDS = {"has", "hide", "is", "no", "not", "show", "with", "without"}
+#: Names with these words and "header" mark the title of an article.
+TITLE_WORDS = {"article", "content", "entry", "page", "post", "story"}
 BODY = {"article", "main"}
+#: Elements that hold one line; the element around them says what the line is part of.
+LINE_HOLDERS = set("h1 h2 h3 h4 h5 h6 p li pre blockquote dt dd td th tr".split())
 
 WINDOW = 3
-#: A stretch of lines outside a marked article counts as text once a window holds so many characters.
+#: A stretch of lines counts as text once a window holds so much; a character in a marked article weighs as much alone.
 SURGE = 86
 
 
-def _is_around(name: str, attrs: str, in_body: bool) -> bool:
+def _around_word(token: str, in_body: bool) -> str:
+    """The word of a class, id or role that marks an element beside the article, or an empty text."""
+    parts = [w for w in re.split(r"[^a-z]+", token) if w]
+    words = [w for w in parts if w not in PLAIN_WORDS]
+    if not words or words[0] in STATE_WORDS or words[-1] not in AROUND_WORDS:
+        return ""
+    is_title = words[-1] == "header" and (in_body or not TITLE_WORDS.isdisjoint(parts))
+    return "" if is_title else words[-1]
+
+
+def _around(name: str, attrs: str, in_body: bool) -> str:
+    """What marks an element as one beside the article: its name, or a word in its attributes; else an empty text."""
     if name in AROUND or (name == "header" and not in_body):
-        return True
-    words = " ".join("".join(m) for m in MARKERS.findall(attrs)).lower()
-    return bool(words) and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+        return name
+    if name in BODY:
+        return ""
+    tokens = " ".join("".join(m) for m in MARKERS.findall(attrs)).lower().split()
+    return next(filter(None, (_around_word(t, in_body) for t in tokens)), "")
 
 
-def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """The text lines of a page without markup, and whether each lies in its article.
+def page_lines(page: str) -> tuple[list[str], list[bool], list[int]]:
+    """The text lines of a page without markup, whether each lies in its article, and the element it is part of.
 
     What surrounds an article (menus, adverts, forms, comments ...) leaves WINDOW
     empty lines, as a gap in the distribution.
     """
-    lines, inside, text = [], [], []
+    lines, inside, owners, text = [], [], [], []
     open_tags: list[str] = []
+    holders = [0]  # for each open tag, the number of the element that its lines are part of
     opened: Counter[str] = Counter()
     around_at = body_at = None  # depth at which the outermost such element is open
-    at = 0
+    around_by, at = "", 0
 
     def close_line(gap: int = 0) -> None:
         lines.append(" ".join(html.unescape("".join(text)).split()))
         inside.append(body_at is not None)
+        owners.append(holders[-1])
         text.clear()
         lines.extend([""] * gap)
         inside.extend([False] * gap)
+        owners.extend([-1] * gap)
 
     while True:
         tag = TAG.search(page, at)
@@ -72,7 +100,7 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             text.append(rest)
         if not tag:
             close_line()
-            return lines, inside
+            return lines, inside, owners
         at = tag.end()
         if tag.group() == "<!--":
             end = page.find("-->", at)
@@ -90,19 +118,24 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         if name in VOID or (tag["attrs"] or "").endswith("/"):
             continue
         if not tag["end"]:
-            if name in ("p", "li", "b", "i") and name in INLINE | {"p", "li"} and not _is_around(name, tag["attrs"], True):
+            if name in ("p", "li", "b", "i") and name in INLINE | {"p", "li"} and not _around(name, tag["attrs"], True):
                 continue  # often left open; they hold no other lines that matter here
             open_tags.append(name)
+            holders.append(holders[-1] if name in LINE_HOLDERS | INLINE else at)
             opened[name] += 1
-            if around_at is None and name not in ("html", "body") and _is_around(name, tag["attrs"], body_at is not None):
+            if around_at is not None and name in BODY and around_by not in AROUND | REPLY_WORDS | {"header"}:
+                around_at = None  # a layout that names its sidebar, not the sidebar
+            by = "" if around_at is not None or name in ("html", "body") else _around(name, tag["attrs"], body_at is not None)
+            if by:
                 close_line(WINDOW)
-                around_at = len(open_tags)
+                around_at, around_by = len(open_tags), by
             elif body_at is None and around_at is None and name in BODY:
                 body_at = len(open_tags)
         elif opened[name]:
             closed = ""
             while closed != name:
                 closed = open_tags.pop()
+                holders.pop()
                 opened[closed] -= 1
             if around_at is not None and len(open_tags) < around_at:
                 around_at = None
@@ -114,21 +147,23 @@ def extract(page: str) -> str:
     """The article of a page as one line of text.
 
     Text lengths are summed over windows of three lines. The sums surge where a
-    stretch of text begins and dive to zero where it ends; a stretch is kept if it
-    lies in the element marked as the article or, on pages without such a mark, if
-    a window in it reaches SURGE characters. If none does, the longest stretch is kept.
+    stretch of text begins and dive to zero where it ends. A stretch is kept if a
+    window in it reaches SURGE, or if it is part of the same element as such a stretch,
+    as a title before an advert is. Lines of a marked article weigh SURGE times as much,
+    and others on such a page nothing. If no window reaches SURGE, the fullest stretch is kept.
     """
-    lines, inside = page_lines(page)
+    lines, inside, owners = page_lines(page)
     marked = any(line and body for line, body in zip(lines, inside))
-    lengths = np.array([len(line) * (body or not marked) for line, body in zip(lines, inside)])
-    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :]  # of a line and those after it
+    weights = np.array([len(line) * (SURGE * body if marked else 1) for line, body in zip(lines, inside)])
+    sums = np.convolve(weights, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :]  # of a line and those after it
     filled = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
     surges, dives = np.flatnonzero(np.diff(filled) == 1), np.flatnonzero(np.diff(filled) == -1)
-    weight = [sums[a:b].max() for a, b in zip(surges, dives)]
-    least = 1 if marked else min(SURGE, max(weight, default=0))
+    highest = [sums[a:b].max() for a, b in zip(surges, dives)]
+    least = min(SURGE, max(highest, default=0))
+    strong = {i for a, b, top in zip(surges, dives, highest) if top >= least for i in owners[a:b]} - {-1}
     kept = [
-        line for a, b, w in zip(surges, dives, weight) if w >= least
-        for line, length in zip(lines[a:b], lengths[a:b]) if length
+        line for a, b, top in zip(surges, dives, highest) if top >= least or not strong.isdisjoint(owners[a:b])
+        for line, weight in zip(lines[a:b], weights[a:b]) if weight
     ]
     return " ".join(kept)
 

@@ -20,6 +20,11 @@ LONG = "Some words of an article that go on for quite a while, as articles do, u
         ("<ARTICLE><P title='a>b'>x</P></ARTICLE>", "x"),
         ("<article><p>a</p><section class='comments'><article>reply</article></section><p>b</p></article>", "a b"),
         ("<article><script>never closed <p>x</p>", ""),
+        ("<article class='post has-sidebar'><p>a</p></article>", "a"),
+        ("<article><div class='article-header'><h1>Title</h1></div><p>a</p></article>", "Title a"),
+        (f"<div><h1>Title</h1><div class='ad'>{LONG}</div><p>{LONG}</p><form>Mail</form><p>End.</p></div>", f"Title {LONG} End."),
+        ("<div class='layout-sidebar-right'><article><p>a</p></article><div class='sidebar'>b</div></div>", "a"),
+        ("<div class='content-with-menu'><p>a</p><ul class='site-menu'><li>b</ul></div>", "a"),
     ],
 )
 def test_extracts_the_article(page, text):
