@@ -5,7 +5,7 @@ from a fixed number of scans by :mod:`tabprobe.operators.stats`) are held as
 an array in one row. Rules, the score, the rankings and the suggestions are
 then Spark higher-order-function expressions over that array
 (``transform``, ``filter``, ``sort_array``, ``slice``): one projection, no
-shuffle. :func:`grouped_quality` applies the very same expressions to one row
+shuffle. The scoring of many datasets applies the very same expressions to one row
 per table, so thousands of tables are scored in one grouped job.
 """
 
@@ -343,67 +343,3 @@ def column_findings(moments: DataFrame, thresholds: Thresholds = DEFAULT) -> Dat
     """``moments`` (with ordinal and column_name) and an array ``issues`` of each column's findings."""
     stat = F.struct(*(F.col(f.name) for f in STAT_TYPE.fields))
     return moments.withColumn("cols", F.array(stat)).selectExpr("*", f"{column_rules_sql(thresholds)} AS issues").drop("cols")
-
-
-def grouped_quality(
-    cells: DataFrame,
-    sizes: DataFrame,
-    key: str = "table_id",
-    thresholds: Thresholds = DEFAULT,
-) -> DataFrame:
-    """Score many tables at once from one long table of text cells.
-
-    ``cells`` holds ``(key, column_ordinal, column_name, value)``; ``sizes``
-    holds ``(key, rows, columns)``. A column is numeric when every present
-    value is a decimal number, as a CSV load decides; ``id`` is left out of
-    the rules. Statistics are grouped aggregates per (table, column); each
-    table's column statistics are then gathered into one row, at most one
-    struct per column, and judged with the same expressions as one table.
-
-    Returns one row per table with rows > 0: score, band, worst_columns,
-    top_issues and recommendations.
-    """
-    from tabprobe.operators.typing import DECIMAL_PATTERN
-
-    v = F.col("value")
-    gk = [key, "column_ordinal", "column_name"]
-    info = cells.groupBy(*gk).agg(
-        F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias("non_numeric"),
-        F.count_if(v.isNull()).alias("missing"),
-    )
-    numeric = info.where((F.col("non_numeric") == 0) & (F.lower(F.col("column_name")) != "id")).select(*gk)
-    x = v.try_cast("double")
-    fin = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-    values = cells.join(numeric, gk, "left_semi").select(*gk, fin.alias("x"))
-    n = F.coalesce("n", F.lit(0)).cast("bigint")
-    stat = F.struct(
-        F.col("column_name").alias("column_name"),
-        F.col("column_ordinal").cast("int").alias("ordinal"),
-        n.alias("n"),
-        *(F.col(c) for c in ("mean", "std", "skewness")),
-        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
-        F.col("outlier_pct"),
-        F.coalesce("near_constant", F.lit(False)).alias("near_constant"),
-    )
-    per_table_cols = (
-        numeric.join(column_moments(values, gk, thresholds), gk, "left")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("column_ordinal").alias("o"), stat.alias("s")))).alias("c"))
-        .select(key, F.transform("c", lambda e: e["s"]).alias("cols"))
-    )
-    missing = info.groupBy(key).agg(F.sum("missing").alias("missing_cells"))
-    base = (
-        sizes.where(F.col("rows") > 0)
-        .join(missing, key, "left")
-        .join(per_table_cols, key, "left")
-        .select(
-            key,
-            F.coalesce("cols", F.array().cast(T.ArrayType(STAT_TYPE))).alias("cols"),
-            F.col("rows").cast("bigint").alias("rows"),
-            F.coalesce("missing_cells", F.lit(0)).cast("bigint").alias("missing_cells"),
-            (F.col("rows") * F.col("columns")).cast("bigint").alias("cells"),
-            F.lit(0).cast("bigint").alias("duplicates_removed"),
-            F.col("rows").cast("bigint").alias("original_rows"),
-        )
-    )
-    return verdict_frame(base, thresholds, keys=(key,)).select(key, *global_columns())

@@ -95,24 +95,24 @@ def test_band_edges(spark, score, band):
 
 
 def test_grouped_scoring_agrees_with_single_tables(spark):
-    from tabprobe.operators import typing
-    from tabprobe.operators.quality import grouped_quality
+    from tabprobe.operators import grouped, typing
+    from tabprobe.operators.quality import global_columns
+    from tabprobe.sources.datasets import COLUMNS_SCHEMA, ROWS_SCHEMA, Datasets
 
     # two small made-up text tables, as uploads are loaded: every value is text
     t1 = [(str(i), str(i % 10) if i < 100 else "1000", "x" if i % 3 else None) for i in range(107)]
     t2 = [(str(i), "5", str(i * 0.5)) for i in range(40)] + [("40", None, "NA")]
-    cells, sizes, singles = [], [], {}
+    columns, texts, singles = [], [], {}
     for tid, rows in ((1, t1), (2, t2)):
         df = spark.createDataFrame(rows, "id string, a string, b string")
         typed = typing.typed_load(df)
         singles[tid] = analyze(typed).global_insights().collect()[0]
-        for r_no, r in enumerate(typing.missing_tokens_to_null(df).collect(), start=1):
-            for j, name in enumerate(["id", "a", "b"], start=1):
-                cells.append((tid, r_no, j, name, r[name]))
-        sizes.append((tid, len(rows), 3))
-    cdf = spark.createDataFrame(cells, "table_id long, row_no long, column_ordinal int, column_name string, value string")
-    sdf = spark.createDataFrame(sizes, "table_id long, rows long, columns int")
-    got = {r.table_id: r for r in grouped_quality(cdf, sdf).collect()}
+        known = typing.missing_tokens_to_null(df).collect()
+        texts += [(n, list(r), tid) for n, r in enumerate(known)]
+        for j, (name, kind) in enumerate(typed.dtypes, start=1):
+            columns.append((tid, j, name, kind, len(rows), sum(r[name] is None for r in known)))
+    uploads = Datasets(spark.createDataFrame(columns, COLUMNS_SCHEMA), spark.createDataFrame(texts, ROWS_SCHEMA))
+    got = {r.file_id: r for r in grouped.verdicts(uploads).select("file_id", *global_columns()).collect()}
     for tid, single in singles.items():
         g = got[tid]
         assert g.score == single.score and g.band == single.band
