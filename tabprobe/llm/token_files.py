@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabprobe.session import materialize
+
 BLOCK_BYTES = 16 << 20
 
 
@@ -60,9 +62,10 @@ def document_lengths(
         raise ValueError("block_bytes must be a multiple of token_bytes")
     files = spark.read.format("binaryFile").load(folder).select("path", "length")
     along = Window.partitionBy("path").orderBy("block")
+    scanned = materialize(scan_blocks(files, separator, token_bytes, block_bytes))
+    # Only a few numbers of each block go along the file; the documents' lengths join them afterwards.
     blocks = (
-        scan_blocks(files, separator, token_bytes, block_bytes)
-        .withColumn("ends", F.size("closed").cast("long"))
+        scanned.select("path", "block", F.size("closed").cast("long").alias("ends"), "open")
         .withColumn("stretch", F.sum((F.col("ends") > 0).cast("int")).over(along))
         .withColumn("before", F.sum("ends").over(along) - F.col("ends"))
         # Tokens since the last separator, through the end of this block and then up to its start.
@@ -70,7 +73,8 @@ def document_lengths(
         .withColumn("carried", F.coalesce(F.lag("pending").over(along), F.lit(0)))
         .withColumn("is_last", F.lead("block").over(along).isNull())
     )
-    ended = blocks.select("path", "before", "carried", F.posexplode("closed").alias("i", "n")).select(
+    ended = blocks.join(scanned.select("path", "block", "closed"), ["path", "block"])
+    ended = ended.select("path", "before", "carried", F.posexplode("closed").alias("i", "n")).select(
         "path",
         (F.col("before") + F.col("i")).alias("document"),
         (F.col("n") + F.when(F.col("i") == 0, F.col("carried")).otherwise(0)).alias("n_tokens"),
