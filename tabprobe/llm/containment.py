@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprobe.llm import bit_filter
-from tabprobe.llm.rows import id_and_text, numbered
+from tabprobe.llm.rows import free_name, id_and_text, numbered, numbered_in_place, without_rows
 from tabprobe.session import materialize
 
 #: Bits of the two filters that every task gets; fixed, so their size never follows the data.
@@ -151,8 +151,8 @@ def contained_items(
 
 def without_items(docs: DataFrame, items: DataFrame, **how) -> DataFrame:
     """The documents that contain none of ``items``, with all their columns; see contained_items."""
-    row = "contained_row"
-    stored = numbered(docs, row)
+    row = free_name(docs, "contained_row")
+    rows = numbered_in_place(docs, row)
     text_col = how.pop("text_col", "text")
-    leaks = contained_items(stored, items, id_col=row, text_col=text_col, **how)
-    return stored.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
+    leaks = contained_items(rows, items, id_col=row, text_col=text_col, **how)
+    return without_rows(rows, leaks.select(F.col("doc_id").alias(row)), row)

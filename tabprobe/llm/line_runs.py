@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabprobe.llm.rows import free_name, numbered
+from tabprobe.llm.rows import free_name, numbered_in_place
 from tabprobe.session import materialize
 
 
@@ -130,7 +130,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, text_col: str = "t
     count = free_name(docs, "removed_lines")
     hidden = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     text = f"c{[c.lower() for c in docs.columns].index(text_col.lower())}"
-    stored = numbered(hidden)
+    stored = numbered_in_place(hidden, "row")
     gone = repeated_lines(materialize(line_table(stored, text, min_chars)))
     gone = gone.groupBy("row").agg(F.collect_list("seq").alias("gone"))
     out = stored.join(gone, "row", "left").withColumn(text, _without(text, "gone"))

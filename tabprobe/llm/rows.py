@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,35 @@ def numbered(df: DataFrame, column: str = "row") -> DataFrame:
     lost executor reads the same ones.
     """
     return materialize(text_batches(df).withColumn(column, F.monotonically_increasing_id()))
+
+
+#: Row numbers up to this size are sent to every task; more are matched by a shuffle.
+SENT_ROWS = 1_000_000
+ROWS_PER_FILE = 1 << 40
+
+
+def numbered_in_place(df: DataFrame, column: str) -> DataFrame:
+    """Like :func:`numbered`, but without a copy if ``df`` reads a stored table as it is.
+
+    A row's number is then its file's and its place there, which no lost executor
+    and no other split of the files changes. ``df`` may choose and filter rows and
+    columns of the table, not multiply its rows.
+    """
+    file, at = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        names = [r[0] for r in df.select(file).distinct().collect()]
+        placed = df.withColumns({"__file": file, "__at": at})
+    except AnalysisException:
+        return numbered(df, column)
+    if not names:
+        return df.withColumn(column, F.lit(0).cast("long"))
+    numbers = df.sparkSession.createDataFrame(list(enumerate(sorted(names))), "__number long, __file string")
+    placed = placed.join(F.broadcast(numbers), "__file")
+    row = (F.col("__number") * ROWS_PER_FILE + F.col("__at")).alias(column)
+    return text_batches(placed).select(*(F.col(f"`{c}`") for c in df.columns), row)
+
+
+def without_rows(df: DataFrame, gone: DataFrame, column: str) -> DataFrame:
+    """``df`` without the rows whose number in ``column`` is in ``gone``; texts are not shuffled for few of them."""
+    gone = materialize(gone.select(column).distinct())
+    return df.join(F.broadcast(gone) if gone.count() <= SENT_ROWS else gone, column, "left_anti").drop(column)
