@@ -9,6 +9,7 @@ re-encode only the bytes around it.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -40,9 +41,10 @@ class Vocabulary:
             self.tokens[rank] = token
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
-        self.longest = max(map(len, ranks))
+        self.lengths = list(map(len, self.tokens))
+        self.longest = max(self.lengths)
         self._edges: dict[int, tuple[list, list]] = {}
-        self._follows: dict[tuple[int, int], bool] = {}
+        self._follows: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
         self._split = regex.compile(SPLIT_PATTERN)
 
@@ -91,7 +93,8 @@ class Vocabulary:
         It cannot if, at some moment of merging, a pair across their border had a
         lower rank than the merges that were next on either side.
         """
-        known = self._follows.get((before, token))
+        pair = before * len(self.tokens) + token
+        known = self._follows.get(pair)
         if known is None:
             if len(self._follows) >= CACHED_PAIRS:
                 self._follows.clear()
@@ -99,9 +102,20 @@ class Vocabulary:
             rights = self.edges(before)[1] if before >= 0 else []
             across = (self.ranks.get(a + b, len(self.tokens)) < min(x, y + 1) for a, x in rights for b, y in lefts)
             known = bool(lefts) and (before < 0 or bool(rights)) and not any(across)
-            self._follows[before, token] = known
+            self._follows[pair] = known
         return known
 
+    def extend(self, last: list[int], text: str, start: int = 0) -> None:
+        """Add the last token of each further prefix to ``last``; ``text`` begins at byte ``start``."""
+        known, size, end = self._follows, len(self.tokens), len(last)
+        for at, (token, length) in self.endings.iter(text):
+            if start + at + 1 == end:
+                before = last[end - length]
+                fits = known.get(before * size + token)
+                if fits or fits is None and self.follows(before, token):
+                    last.append(token)
+                    end += 1
+
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         return [whole] if whole is not None else Prefixes(self, piece).ids()
@@ -127,8 +141,11 @@ class Vocabulary:
         self._words.clear()
 
     def _word(self, word: str) -> bytes:
-        pieces = (self.encode_piece(p.encode()) for p in self._split.findall(word))
-        return np.array([t for ids in pieces for t in ids], dtype="<u4").tobytes()
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            ids = self.encode_piece(word.encode())
+        else:
+            ids = [t for p in self._split.findall(word) for t in self.encode_piece(p.encode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
@@ -145,8 +162,8 @@ class Prefixes:
     def append(self, data: bytes) -> None:
         """Add bytes at the end; stored prefixes stay as they are."""
         self.data += data
-        for _ in self._grow():
-            pass
+        base = max(0, len(self.last) - self.vocabulary.longest)
+        self.vocabulary.extend(self.last, self.data[base:].decode("latin-1"), base)
         if len(self.last) <= len(self.data):
             raise ValueError("the vocabulary lacks single bytes")
 
@@ -180,10 +197,11 @@ class Prefixes:
         return done
 
     def ids(self) -> list[int]:
-        out, end = [], len(self.data)
+        out, end, lengths = [], len(self.data), self.vocabulary.lengths
         while end:
-            out.append(self.last[end])
-            end -= len(self.vocabulary.tokens[out[-1]])
+            token = self.last[end]
+            out.append(token)
+            end -= lengths[token]
         return out[::-1]
 
 
@@ -205,13 +223,16 @@ def read_ranks(spark, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens`` and ``ids``.
 
     ``ids`` packs the token ids as little-endian unsigned 32-bit integers, the
     layout of flat token files. No special tokens are recognised or added. A
     null or empty text has no tokens; rows that repeat an id are each encoded;
-    other columns are ignored.
+    other columns are ignored. With ``decoded``, the ids are decoded again while they
+    are at hand, and a column of that name holds the bytes they stand for.
     """
     ranks = read_ranks(docs.sparkSession, rank_path)
 
@@ -219,10 +240,12 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
         v = _vocabulary(ranks.value)
         for b in batches:
             ids = [v.encode(t) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+            out = pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+            yield out.assign(decoded=[v.decode(x) for x in ids]) if decoded else out
         v.forget_words()
 
-    return id_and_text(docs, id_col, text_col).mapInPandas(run, "doc_id long, n_tokens long, ids binary")
+    kind = "doc_id long, n_tokens long, ids binary" + (", decoded binary" if decoded else "")
+    return id_and_text(docs, id_col, text_col).mapInPandas(run, kind)
 
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
