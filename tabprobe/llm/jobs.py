@@ -21,6 +21,8 @@ from tabprobe.llm import (
     whitening,
 )
 
+from tabprobe.session import materialize
+
 TOXIC_SCORE = 0.7
 
 
@@ -56,7 +58,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's encoding, and of the text decoded from it."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode(_table(spark, data_dir, "documents"), ranks, decoded=True)
     return decoded.select(
         "doc_id",
         "n_tokens",
@@ -102,7 +104,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Toxicity:
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
     known = known.agg(F.min("toxic").alias("label"), F.max("toxic").alias("other")).filter("label = other")
     docs = docs.select("doc_id", "text").filter(~_held_out("doc_id"))
-    return toxicity.fit(docs, docs.join(known, "doc_id"))
+    # The ids are sampled before their texts are fetched, so at most so many labels reach every task.
+    chosen = toxicity.sampled(known.filter(~_held_out("doc_id")).select("doc_id", "label"))
+    return toxicity.fit(docs, docs.join(F.broadcast(materialize(chosen)), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

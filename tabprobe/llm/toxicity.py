@@ -35,6 +35,9 @@ LEAST_EVIDENCE = 20.0
 LEAST_RATIO = 5.0
 LEXICONS = 8
 STEMS = (4, 5, 6)
+#: Share of a text's words that must hold a term, after taking off what chance may give.
+LEAST_SHARE = 0.01
+CHANCE = 0.5
 
 WORD = re.compile(r"\w+")
 #: Shouting, piled-up marks and words that address the reader.
@@ -46,22 +49,42 @@ PATTERNS = (
 VOTERS = LEXICONS + len(PATTERNS) + 1
 
 
-def terms(text: str, heads: frozenset[str] | None = None) -> set[str]:
-    """The distinct words of a text, marked with a final $, and their stems of 4 to 6 letters.
+def words_of(token: str) -> list[str]:
+    """The words of a text's part between white space."""
+    return [token] if token.isalnum() else WORD.findall(token)
 
-    With ``heads``, only words that begin with one of these 3 letters.
-    """
-    words = set()
-    for token in set(text.lower().split()):
-        if token.isalnum():
-            words.add(token)
-        else:
-            words.update(WORD.findall(token))
-    if heads is not None:
-        words = {w for w in words if w[:3] in heads}
+
+def terms_of(word: str) -> set[str]:
+    """A word, marked with a final $, and its stems of 4 to 6 letters."""
+    return {word + "$", *(word[:n] for n in STEMS if len(word) >= n)}
+
+
+def terms(text: str) -> set[str]:
+    """The distinct terms of a text."""
+    words = {w for token in set(text.lower().split()) for w in words_of(token)}
     return {w + "$" for w in words} | {w[:n] for n in STEMS for w in words if len(w) >= n}
 
 
+def known_terms(text: str, known: frozenset[str], heads: frozenset[str]) -> list[str]:
+    """The terms in ``known`` that a text holds, if enough of its words hold one.
+
+    ``heads`` are the first three letters of all known terms. A long text holds some
+    stem by chance, so matches count relative to its length.
+    """
+    tokens = text.lower().split()
+    found, matching = set(), set()
+    for token in set(tokens):
+        for word in words_of(token):
+            if word[:3] in heads:
+                hits = known & terms_of(word)
+                if hits:
+                    found |= hits
+                    matching.add(token)
+    if found and sum(t in matching for t in tokens) - CHANCE < LEAST_SHARE * len(tokens):
+        return []
+    return sorted(found)
+
+
 def votes_of(found: list[str], text: str, lexicon_of: dict[str, int]) -> int:
     """One bit per voter that speaks up: a lexicon or pattern that is found, or the one that finds no term."""
     votes = sum(1 << v for v in {lexicon_of[t] for t in found})
@@ -110,6 +133,15 @@ def _toxic_terms(examples: DataFrame) -> dict[str, int]:
     return {r.term: min(LEXICONS - 1, int(np.log2(r.ratio / LEAST_RATIO))) for r in best}
 
 
+def sampled(rows: DataFrame, most: int = MAX_EXAMPLES) -> DataFrame:
+    """At most about ``most`` rows, the same ones each time; all, if there are no more."""
+    # A share by hash, a little under the bound: no task has to gather or sort the rows.
+    share = min(1.0, 0.95 * most / max(1, rows.count()))
+    if share == 1:
+        return rows
+    return rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Toxicity:
     """Learn from ``examples`` (text, label 0 or 1) and the unlabelled ``texts`` (text).
 
@@ -119,11 +151,7 @@ def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES)
     ignored. Without toxic examples every text scores zero.
     """
     examples = examples.filter(F.col("text").isNotNull() & F.col("label").isin(0, 1))
-    # A share by hash, a little under the bound: no task has to gather or sort the texts.
-    share = min(1.0, 0.95 * max_examples / max(1, examples.count()))
-    if share < 1:
-        examples = examples.filter(F.pmod(F.xxhash64(*examples.columns), F.lit(1_000_000)) < int(share * 1_000_000))
-    examples = examples.select("text", F.col("label").cast("int").alias("label"))
+    examples = sampled(examples, max_examples).select("text", F.col("label").cast("int").alias("label"))
     examples = materialize(examples.repartition(EXAMPLE_PARTS))
     lexicon_of = _toxic_terms(examples)
     if not lexicon_of:
@@ -133,7 +161,7 @@ def fit(texts: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [sorted(terms(t, heads) & known) for t in b["text"]]
+            found = [known_terms(t, known, heads) for t in b["text"]]
             votes = [votes_of(f, t, lexicon_of) for f, t in zip(found, b["text"])]
             yield pd.DataFrame({"terms": found, "votes": votes, "label": b["label"]})
 
@@ -167,8 +195,8 @@ def score_of(spark: SparkSession, text: Column, model: Toxicity) -> Column:
     @F.pandas_udf(DoubleType())
     def run(texts: pd.Series) -> pd.Series:
         weights, intercept = sent.value
-        heads = frozenset(t[:3] for t in weights)
-        sums = np.array([sum(weights[t] for t in terms(text, heads) if t in weights) for text in texts], dtype=float)
+        known, heads = frozenset(weights), frozenset(t[:3] for t in weights)
+        sums = np.array([sum(map(weights.get, known_terms(text, known, heads))) for text in texts], dtype=float)
         return pd.Series(1 / (1 + np.exp(-np.clip(sums + intercept, -50, 50))))
 
     return run(F.coalesce(text.cast("string"), F.lit("")))
