@@ -1,7 +1,9 @@
 """Cleans a corpus for training and encodes it, one stage after another.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Null and empty texts are never toxic and contain
+no benchmark item; all of them are near-duplicates of each other, so one stays. Rows
+that repeat an id are judged one by one.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.llm import byte_bpe, containment, line_runs, simhash, toxicity
 from tabprobe.llm.jobs import TOXIC_SCORE, toxicity_model
-from tabprobe.llm.rows import numbered
+from tabprobe.llm.rows import free_name, numbered_in_place, without_rows
 from tabprobe.session import materialize
 
 
@@ -33,10 +35,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every near-duplicate group: the first."""
-    stored = numbered(docs, "simhash_row")
-    groups = simhash.near_duplicates(stored, shingle_words=3, max_distance=2, id_col="simhash_row")
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("simhash_row"))
-    return stored.join(first, "simhash_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "simhash_row")
+    rows = numbered_in_place(docs, row)
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_distance=2, id_col=row)
+    return without_rows(rows, groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(row)), row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +47,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token ids, packed as little-endian 32-bit integers."""
-    return byte_bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    """Every document's token ids, packed as little-endian 32-bit integers, and a digest of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(docs, ranks, decoded=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
