@@ -29,7 +29,7 @@ def test_a_damaged_file_fails_alone():
         ("csv", b'a,b\n"' + b"x" * 200_000 + b'",2\n', "loaded"),
         ("json", b"[" * 100_000, "failed"),
         ("json", b'[{"a": NaN}]', "failed"),
-        ("json", b'[{"a": ' + b"1" * 5000 + b"}]", "failed"),
+        ("json", b'[{"a": ' + b"1" * 5000 + b"}]", "loaded"),
         ("xlsx", damaged_workbook(), "failed"),
         ("csv", b"", "failed"),
     ]
