@@ -26,8 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A single space between other characters always starts a piece.
 WORD_BREAK = regex.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = regex.compile(r"\s[ ]|[ ]\s")
-CACHED_WORDS = 150_000
-CACHED_PAIRS = 250_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 400_000
 
 
 class Vocabulary:
@@ -118,7 +118,23 @@ class Vocabulary:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
-        return [whole] if whole is not None else Prefixes(self, piece).ids()
+        if whole is not None:
+            return [whole]
+        last = [-1]
+        self.extend(last, piece.decode("latin-1"))
+        return self.walk_back(last, len(piece))
+
+    def walk_back(self, last: list[int], end: int) -> list[int]:
+        """The encoding of the first ``end`` bytes, from the last token of every prefix."""
+        if len(last) <= end:
+            raise ValueError("the vocabulary lacks single bytes")
+        out, lengths = [], self.lengths
+        while end:
+            token = last[end]
+            out.append(token)
+            end -= lengths[token]
+        out.reverse()
+        return out
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
@@ -197,12 +213,7 @@ class Prefixes:
         return done
 
     def ids(self) -> list[int]:
-        out, end, lengths = [], len(self.data), self.vocabulary.lengths
-        while end:
-            token = self.last[end]
-            out.append(token)
-            end -= lengths[token]
-        return out[::-1]
+        return self.vocabulary.walk_back(self.last, len(self.data))
 
 
 _loaded: dict[int, Vocabulary] = {}
