@@ -72,7 +72,7 @@ def staff_apply_request(spark: SparkSession, data_dir: str, request_id: int = 40
 
 def staff_validate_repair_list(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = read_table(spark, data_dir, "staff")
-    requests = read_table(spark, data_dir, "repair_requests").where(F.col("target_table") == "staff")
+    requests = read_table(spark, data_dir, "repair_requests")
     return repair.validate_repair_list(staff, requests)
 
 

@@ -9,7 +9,6 @@ WITH cols(column_name, is_numeric) AS (
          coalesce(max(CASE WHEN q.action = 'drop_column' THEN 1 ELSE 0 END) OVER (
            PARTITION BY q.request_id, q.column_name ORDER BY q.seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS dropped
   FROM repair_requests q LEFT JOIN cols c ON c.column_name = q.column_name
-  WHERE q.target_table = 'staff'
 )
 SELECT request_id, seq, action, column_name,
        CASE WHEN is_numeric IS NULL OR dropped = 1 THEN 'skipped_unknown_column'
