@@ -15,7 +15,9 @@ needed, so late events are never dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,11 @@ DEFAULT_LEVEL = "INFO"
 DEFAULT_SOURCE = "SYSTEM"
 DAY_MICROS = 86_400_000_000
 BUCKET_SECONDS = 3600
-"""Width of the time buckets that turn 'connection open at t' into an equi-join."""
+"""Shortest time range that turns 'connection open at t' into an equi-join; longer ones are 4, 16, 64 ... times as long."""
+RANGE_LEVELS = 14
+"""Lengths of time ranges; the longest covers thousands of years."""
+EVENTS_PER_SLICE = 100_000
+"""Events of one account and time range that one task matches with connections."""
 
 
 def utc_date(ts: Column) -> Column:
@@ -93,9 +99,37 @@ def newest_first() -> list[Column]:
     return [F.col("timestamp").desc(), F.col("id").desc()]
 
 
+def partition_dates(log: DataFrame) -> list[dt.date]:
+    """Dates of the ``event_date`` partitions of a log table, newest first; none if it has no such partitions.
+
+    They are read off the names of the table's files, which Spark has listed already.
+    """
+    names = (re.search(r"/event_date=(\d{4}-\d\d-\d\d)/", f) for f in log.inputFiles())
+    return sorted({dt.date.fromisoformat(m[1]) for m in names if m}, reverse=True)
+
+
+def newest_events(log: DataFrame, uid: int, k: int) -> DataFrame:
+    """The k newest events that an account may see, one row per id.
+
+    A log partitioned by ``event_date``, the UTC date of its events, is walked
+    from the newest date on: first one date, then four, sixteen and so on, until
+    k events are found. Older partitions are never opened. Events without a
+    time come last, so only a walk through all dates looks at them.
+    """
+    dates = partition_dates(log) if "event_date" in log.columns else []
+    n = 1
+    while n < len(dates):
+        recent = visible_to(log.where(F.col("event_date") >= F.lit(dates[n - 1])), uid)
+        top = top_distinct(recent, newest_first(), "id", k)
+        if top.count() >= k:
+            return top
+        n *= 4
+    return top_distinct(visible_to(log, uid), newest_first(), "id", k)
+
+
 def log_page(log: DataFrame, uid: int, skip: int = 0, limit: int = 100) -> DataFrame:
     """Positions skip+1 .. skip+limit of the account's feed, newest first; values as stored."""
-    top = top_distinct(visible_to(log, uid), newest_first(), "id", skip + limit)
+    top = newest_events(log, uid, skip + limit)
     w = Window.orderBy(*newest_first())
     ranked = top.select(F.row_number().over(w).cast("bigint").alias("rank"), *LOG_COLUMNS)
     return ranked.where(F.col("rank") > skip).orderBy("rank")
@@ -156,34 +190,81 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
 
 
+def _time_ranges(connections: DataFrame, first: str, last: str) -> DataFrame:
+    """One row per time range of a connection that covers the buckets ``first`` to ``last``.
+
+    A range of level k is 4^k buckets long and starts at a multiple of its length.
+    Each connection gets the fewest ranges that fill it: long ones inside, at
+    most three shorter ones of each level towards either end.
+    """
+    end = F.col(last) + 1
+    length, longer = (F.pow(F.lit(4), F.col("_level") + up) for up in (0, 1))
+    low, high = F.ceil(F.col(first) / length), F.floor(end / length)
+    # Ranges of this level that a range of the next level covers.
+    inner_low, inner_high = 4 * F.ceil(F.col(first) / longer), 4 * F.floor(end / longer)
+    covered = (inner_low < inner_high) & (F.col("_level") < RANGE_LEVELS - 1)
+
+    def between(a: Column, b: Column) -> Column:
+        return F.when(a < b, F.sequence(a, b - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    ranges = F.when(covered, F.concat(between(low, inner_low), between(inner_high, high))).otherwise(between(low, high))
+    levels = connections.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(RANGE_LEVELS - 1))))
+    return levels.withColumn("_range", F.explode(ranges))
+
+
 def open_connection_deliveries(
-    events: DataFrame, subscriptions: DataFrame, bucket_seconds: int = BUCKET_SECONDS
+    events: DataFrame,
+    subscriptions: DataFrame,
+    bucket_seconds: int = BUCKET_SECONDS,
+    events_per_slice: int = EVENTS_PER_SLICE,
 ) -> DataFrame:
     """Every (event, connection) where the connection was open at the event's time
     and the event is the account's own or ownerless.
 
     'Open at t' (opened_at <= t < closed_at, or still open) is a range
-    condition; connections are cut into time buckets so it becomes an
-    equi-join on (account, bucket) for owned events and on bucket for
-    ownerless ones, followed by the exact interval test. Only buckets that
-    hold events count, so one event from long ago adds one row per connection
-    at most.
+    condition. Connections are cut into a few time ranges of fixed lengths, and
+    an event looks up the one range of each length that holds its time, so it
+    becomes an equi-join on account and range (no account for ownerless
+    events), followed by the exact interval test. A connection open for years
+    adds some forty rows. Ranges that hold more than ``events_per_slice``
+    events of one account, or ownerless ones, are sliced over several tasks.
     """
-    ev = events.withColumn("_b", _bucket(F.col("timestamp"), bucket_seconds))
-    # One row; its size follows the hours that the events cover, not their number.
-    held = F.broadcast(ev.agg(F.collect_set("_b").alias("_held")))
+    ev = events.withColumn("_bucket", _bucket(F.col("timestamp"), bucket_seconds))
+    held = F.broadcast(ev.agg(F.min("_bucket").alias("_from"), F.max("_bucket").alias("_to")))
     start, end = (_bucket(F.col(c), bucket_seconds) for c in ("opened_at", "closed_at"))
-    during = F.filter("_held", lambda b: (b >= start) & (end.isNull() | (b <= end)))
-    conn = subscriptions.crossJoin(held).select("sub_id", "uid", "opened_at", "closed_at", F.explode(during).alias("_cb"))
+    during = (
+        subscriptions.select("sub_id", "uid", "opened_at", "closed_at")
+        .crossJoin(held)
+        .withColumns({"_from": F.greatest(start, "_from"), "_to": F.least(end, "_to")})
+        .where("_from <= _to")
+    )
+    key = F.struct(F.col("_owner"), F.col("_level"), F.col("_range")).alias("_key")
+    owners = F.array_distinct(F.array(F.col("uid"), F.lit(None).cast("bigint")))
+    ranges = _time_ranges(during, "_from", "_to")
+    conn = ranges.withColumn("_owner", F.explode(owners)).select("sub_id", "uid", "opened_at", "closed_at", key)
+
+    # One row with at most RANGE_LEVELS numbers.
+    levels = F.broadcast(ranges.agg(F.collect_set("_level").alias("_levels")))
+    keyed = (
+        ev.crossJoin(levels)
+        .withColumn("_level", F.explode("_levels"))
+        .withColumn("_range", F.floor(F.col("_bucket") / F.pow(F.lit(4), F.col("_level"))))
+        .withColumn("_owner", F.col("owner_id").cast("bigint"))
+        .select(*events.columns, key)
+    )
+    # At most one row per events_per_slice events and level.
+    busy = F.broadcast(
+        keyed.groupBy("_key")
+        .agg(F.ceil(F.count(F.lit(1)) / events_per_slice).alias("_slices"))
+        .where(F.col("_slices") > 1)
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+    sliced = keyed.join(busy, "_key", "left").withColumn("_slice", F.pmod(F.xxhash64("id"), slices))
+    reached = conn.join(busy, "_key", "left").withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
     is_open = (F.col("opened_at") <= F.col("timestamp")) & (
         F.col("closed_at").isNull() | (F.col("timestamp") < F.col("closed_at"))
     )
-    owned = ev.where(F.col("owner_id").isNotNull()).join(
-        conn, (F.col("owner_id") == F.col("uid")) & (F.col("_b") == F.col("_cb")) & is_open
-    )
-    ownerless = ev.where(F.col("owner_id").isNull()).join(conn, (F.col("_b") == F.col("_cb")) & is_open)
-    cols = ["sub_id", "uid"] + events.columns
-    return owned.select(*cols).unionByName(ownerless.select(*cols))
+    return sliced.join(reached, ["_key", "_slice"]).where(is_open).select("sub_id", "uid", *events.columns)
 
 
 def subscriber_deliveries(events: DataFrame, subscribers: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 import datetime as dt
+import glob
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabprobe.sources import landing
@@ -125,3 +128,53 @@ def test_an_old_event_beside_a_new_one_reaches_the_connections_open_then(spark):
     found = eventlog.open_connection_deliveries(events, connections)
     assert sorted((r.sub_id, r.id) for r in found.collect()) == [(1, 1), (1, 2), (1, 3), (2, 3), (3, 2)]
     assert eventlog.open_connection_deliveries(events.limit(0), connections).count() == 0
+
+
+def test_deliveries_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    hours = [0.2, 3, 50, 900, 20000, 150000]
+    events = [(i, ts(60 * rng.choice([-1, 1]) * rng.random() * rng.choice(hours)), rng.choice([None, 1, 2])) for i in range(300)]
+    connections = []
+    for i in range(120):
+        opened = ts(60 * rng.choice([-1, 1]) * rng.random() * rng.choice(hours))
+        closed = opened + dt.timedelta(hours=rng.random() * rng.choice(hours)) if rng.random() < 0.8 else None
+        connections.append((i, rng.choice([1, 2, 3, None]), opened, closed))
+    connections += [(200, 1, events[0][1], events[0][1]), (201, 1, ts(5), ts(-5)), (202, 1, None, None)]
+    want = sorted(
+        (sub, e)
+        for e, t, owner in events
+        for sub, uid, opened, closed in connections
+        if opened and opened <= t and (closed is None or t < closed) and (owner is None or owner == uid)
+    )
+    ev = spark.createDataFrame(events, "id bigint, timestamp timestamp, owner_id bigint")
+    conn = spark.createDataFrame(connections, "sub_id bigint, uid bigint, opened_at timestamp, closed_at timestamp")
+    for per_slice in (7, 1000):
+        found = eventlog.open_connection_deliveries(ev, conn, events_per_slice=per_slice)
+        assert sorted((r.sub_id, r.id) for r in found.collect()) == want
+
+
+def test_a_connection_open_for_years_is_few_ranges_that_fill_it_once(spark):
+    bounds = [(1, 5, 5), (2, 3, 175_000), (3, -70_001, 13), (4, 0, 4**9 - 1)]
+    ranges = eventlog._time_ranges(spark.createDataFrame(bounds, "id int, a bigint, b bigint"), "a", "b").collect()
+    for i, a, b in bounds:
+        spans = sorted((r._range * 4**r._level, (r._range + 1) * 4**r._level) for r in ranges if r.id == i)
+        assert len(spans) <= 60 and spans[0][0] == a and spans[-1][1] == b + 1
+        assert all(x[1] == y[0] for x, y in zip(spans, spans[1:]))
+
+
+def test_a_page_leaves_old_dates_unread(spark, scratch):
+    path = os.path.join(scratch, "dated-log")
+    rows = [(i, ts(-i * 360), "INFO", "USER", "m", 10 if i % 2 else None) for i in range(80)]
+    log = spark.createDataFrame(rows, eventlog.LOG_SCHEMA).withColumn("event_date", eventlog.utc_date(F.col("timestamp")))
+    log.coalesce(1).write.partitionBy("event_date").parquet(path)
+    whole = eventlog.log_page(eventlog.read_log(spark, path), 10, skip=60, limit=100).collect()
+    assert [r.id for r in whole] == list(range(60, 80))
+    for name in glob.glob(f"{path}/event_date=2025-12-1*/*.parquet"):
+        with open(name, "wb") as f:
+            f.write(b"damaged on purpose for this test: reading it fails")
+        os.remove(os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc"))
+    damaged = eventlog.read_log(spark, path)
+    page = eventlog.log_page(damaged, 10, skip=2, limit=8).collect()
+    assert [(r.rank, r.id) for r in page] == [(i + 1, i) for i in range(2, 10)]
+    with pytest.raises(Exception):
+        eventlog.log_page(damaged, 10, limit=100).collect()
