@@ -65,7 +65,10 @@ def _at(ranks: DataFrame, column: str, shift) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """``row`` and ``seq`` of every line in a run of enough characters that has occurred before."""
+    """``row`` and ``seq`` of every line in a run of enough characters that has occurred before.
+
+    Where a run overlaps its own first occurrence, only the lines behind that occurrence count.
+    """
     ranks = materialize(_ranked(lines, "line"))
     runs = materialize(
         ranks.filter("ahead > 0").select("row", "seq", F.col("ahead").alias("length"))
@@ -74,10 +77,12 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
     longest = runs.agg(F.max("length")).collect()[0][0] or 0
     ranks, depth, found = ranks.select("row", "seq", "rank"), 1, []
-    own = F.struct("row", "seq")
+    behind = F.when(F.col("rank.row") == F.col("row"), F.col("rank.seq") + F.col("length"))
+    later = [F.col("row"), F.greatest("seq", behind).alias("seq"), (F.col("seq") + F.col("length")).alias("stop")]
+    again = F.col("rank") != F.struct("row", "seq")
     while depth <= longest:
         exact = runs.filter(F.col("length") == depth).join(ranks, ["row", "seq"])
-        found.append(exact.filter(F.col("rank") != own).select("row", "seq", "length"))
+        found.append(exact.filter(again).select(*later))
         if depth < longest:
             # A run between two powers of two is named by the ranks of its start and its end.
             between = runs.filter((F.col("length") > depth) & (F.col("length") < 2 * depth))
@@ -89,7 +94,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
                 .select("row", "seq", "length", F.col("length").alias("size"), "start", "end")
             )
             if depth > 1:
-                found.append(_ranked(named, "size", "start", "end").filter(F.col("rank") != own).select("row", "seq", "length"))
+                found.append(_ranked(named, "size", "start", "end").filter(again).select(*later))
             pairs = ranks.withColumnRenamed("rank", "start").join(_at(ranks, "end", depth), ["row", "seq"])
             ranks = materialize(_ranked(pairs, "start", "end"))
         depth *= 2
@@ -98,7 +103,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     spans = found[0]
     for more in found[1:]:
         spans = spans.union(more)
-    return spans.select("row", F.explode(F.expr("sequence(seq, seq + length - 1)")).alias("seq")).distinct()
+    return spans.select("row", F.explode(F.expr("sequence(seq, stop - 1)")).alias("seq")).distinct()
 
 
 @F.pandas_udf(StringType())
@@ -123,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, text_col: str = "t
     Lines are compared without white space at their ends; blank lines are passed
     over. A run of one or more lines that holds ``min_chars`` characters and also
     occurs earlier, in a previous row or further up, is deleted; its first
-    occurrence stays. All columns and rows are kept. A text of which nothing is
+    occurrence stays, also where the copies overlap. All columns and rows are kept. A text of which nothing is
     left becomes empty; null texts stay null. If ``docs`` has a column of the
     count's name already, underscores are added to the new one.
     """

@@ -4,16 +4,16 @@ from tabprobe.llm.line_runs import drop_repeated_lines
 
 
 def plain(texts, least):
-    """Tries every run of lines against every earlier place."""
+    """Tries every run of lines against every earlier place; what lies in the run's first place stays."""
     lines = [[s.strip() for s in t.split("\n") if s.strip()] for t in texts]
-    seen, gone = set(), [set() for _ in texts]
+    first, gone = {}, [set() for _ in texts]
     for d, doc in enumerate(lines):
         for i in range(len(doc)):
             for j in range(i + 1, len(doc) + 1):
                 run = tuple(doc[i:j])
-                if run in seen and sum(map(len, run)) >= least:
-                    gone[d].update(range(i, j))
-            seen.update(tuple(doc[i:j]) for j in range(i + 1, len(doc) + 1))
+                at, start = first.setdefault(run, (d, i))
+                if (at, start) != (d, i) and sum(map(len, run)) >= least:
+                    gone[d].update(range(max(i, start + j - i) if at == d else i, j))
     return gone, lines
 
 
@@ -45,3 +45,10 @@ def test_odd_rows(spark):
     assert got.columns == ["doc_id", "text", "removed_lines", "removed_lines_"]
     assert {r.removed_lines: r.text for r in got.collect()} == {1: None, 2: line, 3: "", 4: "x\n\n", 5: "", 6: ""}
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_the_first_of_overlapping_copies_stays(spark):
+    texts = ["\n".join(["x" * 20] * n) for n in (3, 2, 1)] + ["\n".join(["ab" * 8, "cd" * 8] * 3)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(df, 40).collect()}
+    assert got == {0: "\n".join(["x" * 20] * 2), 1: "", 2: "x" * 20, 3: "\n".join(["ab" * 8, "cd" * 8, "ab" * 8])}
