@@ -60,7 +60,8 @@ def passages(data: bytes, chunk_bytes: int, min_bytes: int) -> tuple[np.ndarray,
 
 
 def passage_table(docs: DataFrame, text_col: str, chunk_bytes: int, min_bytes: int, repeated=None) -> DataFrame:
-    """One row per passage of ``docs``: its document's ``row``, bytes ``start`` to ``end`` and ``digest``.
+    """One row per passage of ``docs``: its document's ``row``, bytes ``start`` to ``end``, and the halves
+    ``digest`` and ``more`` of its 128-bit digest.
 
     With ``repeated``, a broadcast bit filter, only passages whose digest passes it.
     """
@@ -72,16 +73,16 @@ def passage_table(docs: DataFrame, text_col: str, chunk_bytes: int, min_bytes: i
                 data = text.encode()
                 if len(data) >= max(1, min_bytes):
                     starts, ends = passages(data, chunk_bytes, min_bytes)
-                    digests = [xxhash.xxh3_64_intdigest(data[x:y]) for x, y in zip(starts.tolist(), ends.tolist())]
-                    digests = np.array(digests, dtype=np.uint64)
-                    columns = (np.full(len(ends), row), starts, ends, digests.view(np.int64))
-                    keep = slice(None) if repeated is None else bit_filter.passes(repeated.value, digests)
+                    digests = b"".join(xxhash.xxh3_128_digest(data[x:y]) for x, y in zip(starts.tolist(), ends.tolist()))
+                    digest, more = np.frombuffer(digests, dtype=np.int64).reshape(-1, 2).T
+                    columns = (np.full(len(ends), row), starts, ends, digest, more)
+                    keep = slice(None) if repeated is None else bit_filter.passes(repeated.value, digest.astype(np.uint64))
                     parts.append([c[keep] for c in columns])
             if parts:
-                yield pd.DataFrame(dict(zip(("row", "start", "end", "digest"), map(np.concatenate, zip(*parts)))))
+                yield pd.DataFrame(dict(zip(("row", "start", "end", "digest", "more"), map(np.concatenate, zip(*parts)))))
 
     text = docs.select("row", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return text.mapInPandas(run, "row long, start int, end int, digest long")
+    return text.mapInPandas(run, "row long, start int, end int, digest long, more long")
 
 
 def repeated_passages(docs: DataFrame, text_col: str, chunk_bytes: int, min_bytes: int) -> DataFrame:
@@ -102,8 +103,8 @@ def repeated_spans(found: DataFrame) -> DataFrame:
     passages occur first.
     """
     place = F.struct("row", "start")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    later = found.join(first.filter("copies > 1"), "digest").filter(place != F.col("first"))
+    first = found.groupBy("digest", "more").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    later = found.join(first.filter("copies > 1"), ["digest", "more"]).filter(place != F.col("first"))
     per_row = later.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"),
         F.sort_array(F.collect_set("first.row")).alias("sources"),
@@ -139,7 +140,7 @@ def _cut_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_bytes: int = 64, chunk_bytes: int = CHUNK_BYTES, text_col: str = "text", id_col: str = "doc_id"
+    docs: DataFrame, min_bytes: int = 192, chunk_bytes: int = CHUNK_BYTES, text_col: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
     """``docs`` without passages that occurred before, with ``removed_bytes`` and ``first_ids``.
 
