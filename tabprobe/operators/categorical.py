@@ -8,6 +8,8 @@ breakdown can be as large as its input and is never collected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,11 +139,10 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
 def frequent_values(df: DataFrame, support: float = 0.0075) -> DataFrame:
     """Values holding at least ``support`` of the rows, per column, with exact counts.
 
-    No full breakdown is built. Each partition reports the values holding at
-    least half of ``support`` of its own rows, with their local counts. A value
-    a partition did not report has fewer than ``support / 2`` of that
-    partition's rows there, so a value reaching ``support`` overall must have
-    reported counts summing past ``support / 2`` of all rows. At most
+    No full breakdown is built. Each partition counts with ``2 / support``
+    counters per column, however many values it has, and misses at most
+    ``support / 2`` of its own rows of any value. So a value reaching ``support``
+    overall must have reported counts of ``support / 2`` of all rows. At most
     ``2 / support`` values per column pass that test (267 at the default), so
     the candidates are a proven-small list: it is collected, broadcast, and
     only those values are counted exactly. Values are compared as text; nulls
@@ -151,17 +152,17 @@ def frequent_values(df: DataFrame, support: float = 0.0075) -> DataFrame:
     names = [f.name for f in df.schema.fields]
     keys = [f"c{i}" for i in range(len(names))]
     text = df.select(*[col(n).cast("string").alias(k) for n, k in zip(names, keys)])
-    local_share = support / 2
+    counters = math.ceil(2 / support)
     rows = df.count()
     cloudpickle.register_pickle_by_value(partition_counts)
     reported = text.mapInPandas(
-        lambda it: partition_counts.frequent_in_partition(it, keys, local_share),
+        lambda it: partition_counts.frequent_in_partition(it, keys, counters),
         "column_name string, value string, local bigint",
     )
     candidates = (
         reported.groupBy("column_name", "value")
         .agg(F.sum("local").alias("reported"))
-        .where(F.col("reported") >= F.lit((support - local_share) * rows))
+        .where(F.col("reported") >= F.lit(support / 2 * rows))
         .collect()
     )
     by_key = dict(zip(keys, names))

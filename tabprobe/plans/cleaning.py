@@ -64,10 +64,20 @@ def staff_finalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.finalize_nulls(read_table(spark, data_dir, "staff"))
 
 
-def staff_apply_request(spark: SparkSession, data_dir: str, request_id: int = 4000000002) -> DataFrame:
-    """Apply one stored repair request to staff, then finalize gaps."""
+def staff_apply_request(
+    spark: SparkSession, data_dir: str, request_id: int = 4000000002, output: str | None = None
+) -> DataFrame:
+    """Apply one stored repair request to staff and finalize gaps.
+
+    The repaired table is stored in ``table`` under ``output`` and returned; its new
+    score, issues and suggestions are stored beside it in ``insights``.
+    """
     actions = repair.request_actions(read_table(spark, data_dir, "repair_requests"), request_id)
-    return repair.apply_recommendations(read_table(spark, data_dir, "staff"), actions)
+    out = output or new_output_path(spark, "repaired-staff")
+    repair.apply_recommendations(read_table(spark, data_dir, "staff"), actions).write.parquet(f"{out}/table")
+    table = spark.read.parquet(f"{out}/table")
+    analyze(table).global_insights().write.parquet(f"{out}/insights")
+    return table
 
 
 def staff_validate_repair_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "tabprobe.work.dir"
@@ -38,18 +37,17 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are written once as a Parquet table in a new folder under the
     session's shared checkpoint folder and read back: a lost executor cannot
     force the chain before it to be recomputed, and later passes over the
-    copy get column pruning and filter pushdown. Without a checkpoint folder
-    the rows are persisted (memory, then disk) instead.
+    copy get column pruning and filter pushdown. On a cluster without a
+    checkpoint folder this is an error: cached rows can be computed anew after a
+    lost executor, and then differ from what earlier steps have seen.
     """
     spark = df.sparkSession
     d = checkpoint_dir(spark)
-    if d:
-        path = f"{d.rstrip('/')}/tabprobe-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    if not d:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+    path = f"{d.rstrip('/')}/tabprobe-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

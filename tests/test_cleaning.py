@@ -1,8 +1,11 @@
 import math
+import os
 
 import pytest
 
 from tabprobe.operators import cleaning, columns, repair, typing
+from tabprobe.operators.quality import analyze
+from tabprobe.plans import cleaning as plans
 
 NAN = float("nan")
 INF = float("inf")
@@ -220,3 +223,11 @@ def test_batched_repairs_equal_one_by_one(spark, actions):
     for x, y in pairs:
         for u, v in zip(x, y):
             assert (u is None and v is None) or (isinstance(u, float) and math.isnan(u) and math.isnan(v)) or u == pytest.approx(v)
+
+
+def test_a_repaired_table_is_stored_with_its_new_score(spark, sf0001, scratch):
+    out = os.path.join(scratch, "repair-request")
+    table = plans.staff_apply_request(spark, sf0001, output=out)
+    (stored,) = spark.read.parquet(f"{out}/insights").collect()
+    assert table.count() == spark.read.parquet(f"{sf0001}/staff.parquet").count()
+    assert stored.score == analyze(table).global_insights().first().score

@@ -2,10 +2,12 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabprobe.functions.partition_counts import frequent_in_partition
 from tabprobe.operators import summary
 from tabprobe.operators.stats import histogram_edges, profile_numeric
 
@@ -164,3 +166,13 @@ def test_frequent_values_bounds(spark):
                 assert got[(name, v)] == c
             if c < 0.005 * len(rows):
                 assert (name, v) not in got
+
+
+def test_frequent_values_need_a_fixed_number_of_counters():
+    rng = np.random.default_rng(5)
+    values = np.where(rng.random(40_000) < 0.1, "often", np.arange(40_000).astype(str))
+    batches = [pd.DataFrame({"a": part, "b": None}) for part in np.array_split(values, 9)]
+    (out,) = frequent_in_partition(iter(batches), ["a", "b"], 50)
+    assert len(out) <= 50 and set(out["column_name"]) == {"a"}
+    often = int((values == "often").sum())
+    assert often - 40_000 / 51 <= out.set_index("value")["local"]["often"] <= often
