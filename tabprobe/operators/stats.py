@@ -11,9 +11,10 @@ The plan does not grow with the number of columns:
   the outlier and two-value counts, and a fine histogram with exact per-bin
   min and max. Its size is bounded by columns x bins, whatever the data size;
 * an exact quantile walks the fine histogram to the bin that holds its rank.
-  Binning is monotone, so that bin's [min, max] holds exactly its rows. The bin
-  is split again on its own range until it holds a single value. Spark picks the
-  part that holds the rank, and one row per rank reaches the driver.
+  Binning is monotone, so that bin's [min, max] holds exactly its rows. One more
+  scan takes the values of those bins out of the table; sorting them gives the
+  value at the rank. Bins too large for one task are stored and split again on
+  their own range first. One row per rank reaches the driver.
 
 Only schema-sized results (one row per column) reach the driver.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.functions import col, fields, finite, is_missing, is_numeric_type
-from tabprobe.session import collect_one, wide_aggregates
+from tabprobe.session import collect_one, materialize, wide_aggregates
 
 FINE_BINS = 1024
 """Fine bins per column that first locate a quantile's rank."""
@@ -36,6 +37,9 @@ FINE_BINS = 1024
 BRACKET_BINS = 65_536
 """Bins that each later round splits the bracket around a rank into."""
 
+SORTED_VALUES = 1_000_000
+"""Most values around a rank that one task sorts; larger brackets are split first."""
+
 HIST_BINS = 10
 
 
@@ -141,6 +145,7 @@ class _Target:
     lo: float = 0.0
     hi: float = 0.0
     below: int = 0
+    held: int = 0
     value: float | None = None
 
     @property
@@ -152,7 +157,7 @@ class _Target:
         cum = 0
         for _, c, lo, hi in sorted(bins):
             if cum + c > self.rank:
-                self.lo, self.hi, self.below = lo, hi, cum
+                self.lo, self.hi, self.below, self.held = lo, hi, cum, c
                 return
             cum += c
 
@@ -355,19 +360,52 @@ def profile_numeric(
 
 
 def _resolve_quantiles(df, stats, fin, targets: list[_Target]) -> None:
-    """Find the value at every target rank exactly.
+    """Find the value at every target rank exactly, with one scan of the table."""
+    for t in targets:
+        if t.lo == t.hi:
+            t.value = t.lo
+    wide = [t for t in targets if not t.resolved]
+    if not wide:
+        return
+    near = _values_near(df, stats, fin, wide)
+    if any(t.held > SORTED_VALUES for t in wide):
+        near = materialize(near)
+    while large := [t for t in wide if t.held > SORTED_VALUES and t.lo < t.hi]:
+        _narrow(near, wide, large)
+    _sort_brackets(near, wide)
 
-    A round splits all open brackets in one scan. Between any two doubles about
-    six rounds are enough, however the values are spread.
-    """
-    while True:
-        for t in targets:
-            if t.lo == t.hi:
-                t.value = t.lo
-        wide = [t for t in targets if not t.resolved]
-        if not wide:
-            return
-        _narrow(df, stats, fin, wide)
+
+def _values_near(df, stats, fin, wide: list[_Target]) -> DataFrame:
+    """The values inside each bracket: ``t``, the bracket's place in ``wide``, and ``x``."""
+    parts = []
+    for ti, t in enumerate(wide):
+        f = fin[stats[t.k].name]
+        inside = (f >= F.lit(t.lo)) & (f <= F.lit(t.hi))
+        parts.append(F.when(inside, F.struct(F.lit(ti).alias("t"), f.cast("double").alias("x"))))
+    return df.select(F.explode(F.array(*parts)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+
+
+def _own(values: list):
+    """The entry of ``values`` for a row's bracket."""
+    return F.element_at(F.array(*map(F.lit, values)), F.col("t") + 1)
+
+
+def _at_ranks(counts: DataFrame, order: str, wide: list[_Target]) -> list:
+    """The row of ``counts`` (``c`` values each) that holds each bracket's rank."""
+    upto = F.sum("c").over(Window.partitionBy("t").orderBy(order))
+    rank = _own([t.rank - t.below for t in wide])
+    placed = counts.withColumn("before", upto - F.col("c"))
+    return placed.where((F.col("before") <= rank) & (F.col("before") + F.col("c") > rank)).collect()
+
+
+def _sort_brackets(near: DataFrame, wide: list[_Target]) -> None:
+    """Read the value at each rank from the sorted values of its bracket."""
+    inside = (F.col("x") >= _own([t.lo for t in wide])) & (F.col("x") <= _own([t.hi for t in wide]))
+    found = _at_ranks(near.where(inside).groupBy("t", "x").agg(F.count(F.lit(1)).alias("c")), "x", wide)
+    if len(found) < len(wide):
+        raise ValueError("the table changed while its quantiles were read")
+    for r in found:
+        wide[r["t"]].value = r["x"]
 
 
 def _scale(lo: float, hi: float) -> tuple[str, float, float]:
@@ -386,43 +424,29 @@ def _signed_log(x: float) -> float:
     return math.log(x) if x > 0 else -math.log(-x)
 
 
-def _narrow(df, stats, fin, wide: list[_Target]) -> None:
-    """Narrow every bracket to the bin of its own range that holds the rank."""
-    parts = []
-    for ti, t in enumerate(wide):
-        f = fin[stats[t.k].name]
-        inside = (f >= F.lit(t.lo)) & (f <= F.lit(t.hi))
-        parts.append(F.when(inside, F.struct(F.lit(ti).alias("t"), f.cast("double").alias("x"))))
-
-    def own(values: list):
-        return F.element_at(F.array(*map(F.lit, values)), F.col("t") + 1)
-
-    x = F.col("x")
-    scales, starts, ends = zip(*(_scale(t.lo, t.hi) for t in wide))
+def _narrow(near: DataFrame, wide: list[_Target], large: list[_Target]) -> None:
+    """Narrow every large bracket to the bin of its own range that holds the rank."""
+    x, split = F.col("x"), [any(t is u for u in large) for t in wide]
+    scales, starts, ends = zip(*(_scale(t.lo, t.hi) if s else ("value", 0.0, 1.0) for t, s in zip(wide, split)))
     on_scale = (
-        F.when(own(scales) == "sign", F.signum(x))
-        .when(own(scales) == "log", F.signum(x) * F.log(F.abs(x)))
+        F.when(_own(scales) == "sign", F.signum(x))
+        .when(_own(scales) == "log", F.signum(x) * F.log(F.abs(x)))
         .otherwise(x)
     )
-    share = (on_scale - own(starts)) / (own(ends) - own(starts))
-    upto = F.sum("c").over(Window.partitionBy("t").orderBy("b"))
-    rank = own([t.rank - t.below for t in wide])
-    held = (
-        df.select(F.explode(F.array(*parts)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .select("e.*")
+    share = (on_scale - _own(starts)) / (_own(ends) - _own(starts))
+    inside = _own(split) & (x >= _own([t.lo for t in wide])) & (x <= _own([t.hi for t in wide]))
+    counts = (
+        near.where(inside)
         .withColumn("b", F.least(F.greatest(F.floor(share * BRACKET_BINS), F.lit(0)), F.lit(BRACKET_BINS - 1)))
         .groupBy("t", "b")
         .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-        .withColumn("before", upto - F.col("c"))
-        .where((F.col("before") <= rank) & (F.col("before") + F.col("c") > rank))
-        .collect()
     )
-    if len(held) < len(wide):
+    found = _at_ranks(counts, "b", wide)
+    if len(found) < len(large):
         raise ValueError("the table changed while its quantiles were read")
-    for r in held:
+    for r in found:
         t = wide[r["t"]]
-        t.lo, t.hi, t.below = r["lo"], r["hi"], t.below + r["before"]
+        t.lo, t.hi, t.below, t.held = r["lo"], r["hi"], t.below + r["before"], r["c"]
 
 
 def _distinct_counts(df, stats, fin) -> None:

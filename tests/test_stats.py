@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabprobe.functions.partition_counts import frequent_in_partition
-from tabprobe.operators import summary
+from tabprobe.operators import stats, summary
 from tabprobe.operators.stats import histogram_edges, profile_numeric
 
 INF = float("inf")
@@ -53,6 +53,28 @@ def test_quantiles_are_exact_on_any_scale(spark):
         assert [s.quantiles[p] for p in (0.1, 0.5, 0.9)] == [sorted(values)[i] for i in (300, 1500, 2700)]
 
 
+def test_large_brackets_are_split_before_sorting(spark, monkeypatch):
+    monkeypatch.setattr(stats, "SORTED_VALUES", 3)
+    values = [1.0] * 40 + [2.0**-k for k in range(60)] + [-3e5, 7e9, None, math.inf] + [5.5, 5.25] * 9
+    (s,) = profile_numeric(frame(spark, values), ["x"], quantiles=(0.1, 0.25, 0.5, 0.77, 0.9))
+    for p, got in s.quantiles.items():
+        assert got == pytest.approx(np.quantile(finite_of(values), p), rel=1e-12)
+
+
+def test_quantiles_take_three_scans(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(len(b))
+            yield b
+
+    rows = spark.range(5000).selectExpr("exp(id / 300D) AS x").mapInPandas(counted, "x double")
+    (s,) = profile_numeric(rows, ["x"], quantiles=(0.25, 0.5, 0.75))
+    assert s.quantiles[0.5] == pytest.approx(np.quantile(np.exp(np.arange(5000) / 300), 0.5), rel=1e-12)
+    assert seen.value == 3 * 5000
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.integers(-50, 50).map(float), st.none()), min_size=1, max_size=60))
 def test_median_property(spark, values):
