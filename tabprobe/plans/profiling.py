@@ -14,6 +14,8 @@ from tabprobe.config import DEFAULT, Thresholds
 from tabprobe.operators import categorical, columns, profile, relations, summary, typing
 from tabprobe.operators.quality import analyze
 from tabprobe.functions import numeric_columns
+from tabprobe.session import new_output_path
+from tabprobe.streaming import profiles
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -202,3 +204,18 @@ def typed_profile(df: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:
 def purchase_typed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_profile(read_table(spark, data_dir, "purchase_uploads"))
 
+
+# ---------------------------------------------------------------- growing tables
+
+
+def staff_live_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The profile of the staff table, refreshed from the rows that were added since the last call.
+
+    ``output`` holds the profile and the place reached in the table; by default a new folder.
+    """
+    output = output or new_output_path(spark, "profile")
+    schema = read_table(spark, data_dir, "staff").schema
+    files = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    profiles.keep_profile(files.option("pathGlobFilter", "staff.parquet").parquet(data_dir), f"{output}/profile", f"{output}/checkpoint")
+    stored = profiles.stored_profile(spark, f"{output}/profile")
+    return profiles.report(profiles.summarise(spark.createDataFrame([], schema)) if stored is None else stored)
