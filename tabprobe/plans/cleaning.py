@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.operators import cleaning, repair
+from tabprobe.operators.drift import column_drift
 from tabprobe.operators.quality import analyze
 from tabprobe.plans.profiling import read_table
 from tabprobe.session import materialize, new_output_path
@@ -80,6 +81,14 @@ def staff_apply_request(
     return table
 
 
+def staff_column_drift(spark: SparkSession, data_dir: str, request_id: int = 4000000002) -> DataFrame:
+    """What default cleaning, and one stored repair request, change in each staff column."""
+    staff = read_table(spark, data_dir, "staff")
+    actions = repair.request_actions(read_table(spark, data_dir, "repair_requests"), request_id)
+    repaired = materialize(repair.apply_recommendations(staff, actions))
+    return column_drift(staff, {"clean": materialize(cleaning.clean(staff).table), "repair": repaired})
+
+
 def staff_validate_repair_list(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = read_table(spark, data_dir, "staff")
     requests = read_table(spark, data_dir, "repair_requests")

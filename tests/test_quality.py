@@ -2,6 +2,7 @@ import pytest
 
 from tabprobe.config import Thresholds
 from tabprobe.operators import relations
+from tabprobe.operators.drift import column_drift
 from tabprobe.operators.quality import analyze
 
 
@@ -140,3 +141,22 @@ def test_operators_accept_an_empty_table(spark):
     assert repair.log_transform(df, "b").count() == 0
     assert columns.finite_only(df).count() == 0
     assert repair.repair_until_healthy(df).rounds.count() == 1
+
+
+def test_column_drift_compares_each_column(spark):
+    before = spark.createDataFrame(
+        [(1, 1.0, "a", 5.0), (2, None, None, 5.0), (3, 3.0, "b", 5.0), (4, 80.0, "b", 5.0)], "id long, x double, t string, gone double"
+    )
+    drift = column_drift(before, {"same": before, "fill": before.drop("gone").fillna({"x": 3.0, "t": "-"})})
+    rows = {(r.change, r.column_name): r for r in drift.collect()}
+    assert len(rows) == 8
+    x = rows["fill", "x"]
+    assert (x.ordinal, x.kept, x.missing_before, x.missing_after) == (2, True, 1, 0)
+    assert (x.mean_before, x.mean_after, x.median_before, x.median_after) == (28.0, 21.75, 3.0, 3.0)
+    assert (x.issues_before, x.issues_after) == (0, 0)
+    gone = rows["fill", "gone"]
+    assert not gone.kept and gone.issues_before > 0
+    assert (gone.missing_after, gone.mean_after, gone.median_after, gone.issues_after) == (None,) * 4
+    assert (rows["fill", "id"].mean_before, rows["fill", "id"].issues_before) == (2.5, None)
+    assert (rows["fill", "t"].missing_before, rows["fill", "t"].mean_before, rows["fill", "t"].issues_after) == (1, None, None)
+    assert rows["same", "gone"].issues_after == gone.issues_before
