@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabprobe.plans import activity
 from tabprobe.sources import landing
 from tabprobe.streaming import eventlog
 from tabprobe.plans.landing import ingest_landing_stream
@@ -90,6 +91,31 @@ def test_subscriber_routing_keeps_copies(spark, scratch):
     assert got == [(1, 10), (2, 10), (2, 10), (2, 20), (2, 20)]
 
 
+def test_a_feed_may_be_one_file_or_a_folder_of_files(spark, scratch):
+    base = os.path.join(scratch, "layouts")
+    write_feed(spark, base, "log.parquet", BATCH_1)
+    write_feed(spark, base, "other.parquet", BATCH_2)
+    os.makedirs(f"{base}/single")
+    for name in ("log",):
+        os.link(glob.glob(f"{base}/{name}.parquet/*.parquet")[0], f"{base}/single/{name}.parquet")
+    for i, folder in enumerate((base, f"{base}/single")):
+        eventlog.append_events_stream(spark, f"{folder}/log.parquet", f"{base}/appended{i}", f"{base}/ckpt{i}")
+        assert sorted(r.id for r in spark.read.parquet(f"{base}/appended{i}").collect()) == [1, 2, 2]
+
+
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (activity.append_events, 6),
+    ],
+)
+def test_jobs_follow_a_log_kept_as_a_folder(spark, scratch, job, rows):
+    base = os.path.join(scratch, f"folder-{job.__name__}")
+    spark.createDataFrame(BATCH_1 + BATCH_2, eventlog.LOG_SCHEMA).repartition(3).write.parquet(f"{base}/activity_log.parquet")
+    spark.createDataFrame(SUBS, "sub_id bigint, uid bigint, opened_at timestamp, closed_at timestamp").write.parquet(f"{base}/subscriptions.parquet")
+    assert job(spark, base).count() == rows
+
+
 def test_log_page_with_copies(spark):
     rows = [(i, ts(i), "INFO", "USER", "m", 10 if i % 2 else None) for i in range(1, 30)]
     rows += [rows[-1]] * 5  # copies of the newest event
