@@ -14,7 +14,7 @@ from tabprobe.config import DEFAULT, Thresholds
 from tabprobe.operators import categorical, columns, profile, relations, summary, typing
 from tabprobe.operators.quality import analyze
 from tabprobe.functions import numeric_columns
-from tabprobe.session import new_output_path
+from tabprobe.session import followed_path, new_output_path
 from tabprobe.streaming import profiles
 
 
@@ -216,6 +216,7 @@ def staff_live_profile(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_output_path(spark, "profile")
     schema = read_table(spark, data_dir, "staff").schema
     files = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    profiles.keep_profile(files.option("pathGlobFilter", "staff.parquet").parquet(data_dir), f"{output}/profile", f"{output}/checkpoint")
+    feed = files.parquet(followed_path(f"{data_dir.rstrip('/')}/staff.parquet"))
+    profiles.keep_profile(feed, f"{output}/profile", f"{output}/checkpoint")
     stored = profiles.stored_profile(spark, f"{output}/profile")
     return profiles.report(profiles.summarise(spark.createDataFrame([], schema)) if stored is None else stored)
