@@ -112,6 +112,7 @@ def test_a_feed_may_be_one_file_or_a_folder_of_files(spark, scratch):
         (activity.live_log_delivery, 4),
         (activity.live_log_level_filter, 2),
         (activity.log_stream_ingest, 4),
+        (activity.route_events, 4),
     ],
 )
 def test_jobs_follow_a_log_kept_as_a_folder(spark, scratch, job, rows):
