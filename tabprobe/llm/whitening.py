@@ -261,7 +261,7 @@ def deviations(vectors: DataFrame, model: Whitening, vector_col: str = "x", outp
         if not len(x):
             return pd.Series([], dtype="Int64")
         rows = _rows(x)
-        if model.n * float(np.abs(rows).max()) * 2 < np.sqrt(2.0**62 / len(sums)):
+        if model.n * float(np.abs(rows).max()) + float(np.abs(sums).max()) < np.sqrt(2.0**62 / len(sums)):
             apart = model.n * rows - sums.astype(np.int64)
             return pd.Series((apart * apart).sum(axis=1))
         exact = [int(((model.n * r.astype(object) - sums) ** 2).sum()) for r in rows]
