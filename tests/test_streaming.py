@@ -105,6 +105,15 @@ def test_a_feed_may_be_one_file_or_a_folder_of_files(spark, scratch):
         assert [r.status for r in ingest_landing_stream(spark, f"{folder}/files.parquet", f"{base}/landed{i}").collect()] == ["loaded"]
 
 
+def test_deliveries_to_all_subscribers_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(eventlog, "DELIVERIES_PER_TASK", 25)
+    events = spark.createDataFrame([(i, None) for i in range(20)] + [(20, 3)], "id bigint, owner_id bigint").coalesce(1)
+    out = eventlog.subscriber_deliveries(events, spark.range(5).withColumnRenamed("id", "uid"))
+    rows = out.where("owner_id is null").select("id", "uid", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.id, r.uid) for r in rows) == [(i, u) for i in range(20) for u in range(5)]
+    assert len({r.task for r in rows}) > 1 and out.count() == 101
+
+
 @pytest.mark.parametrize(
     "job, rows",
     [
