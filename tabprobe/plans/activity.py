@@ -62,7 +62,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _target(spark, "deliveries")
     subs = read_table(spark, data_dir, "subscriptions")
     eventlog.delivery_stream(spark, _feed_path(data_dir), subs, target, ckpt)
-    return spark.read.parquet(target)
+    return spark.read.schema(eventlog.DELIVERY_SCHEMA).parquet(target)
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every event of the feed exactly once, defaults filled, partitioned by UTC date."""
     target, ckpt = _target(spark, "activity-log")
     eventlog.ingest_log_stream(spark, _feed_path(data_dir), target, ckpt)
-    return spark.read.parquet(target).select(*eventlog.LOG_COLUMNS)
+    return eventlog.read_log(spark, target).select(*eventlog.LOG_COLUMNS)
 
 
 def log_level_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,29 @@ def test_jobs_follow_a_log_kept_as_a_folder(spark, scratch, job, rows):
     assert job(spark, base).count() == rows
 
 
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (activity.log_stream_ingest, 4),
+    ],
+)
+def test_jobs_take_events_without_a_time_or_from_a_far_year(spark, scratch, job, rows):
+    base = os.path.join(scratch, f"odd-times-{job.__name__}")
+    log = spark.createDataFrame(BATCH_1 + [(7, None, "INFO", "USER", "no time", 10)] * 2 + [(8, ts(0), "INFO", "USER", "year 12000", 10)], eventlog.LOG_SCHEMA)
+    far = F.when(F.col("id") == 8, F.timestamp_micros(F.lit(316_500_000_000_000_000))).otherwise(F.col("timestamp"))
+    log.withColumn("timestamp", far).write.parquet(f"{base}/activity_log.parquet")
+    spark.createDataFrame(SUBS, "sub_id bigint, uid bigint, opened_at timestamp, closed_at timestamp").write.parquet(f"{base}/subscriptions.parquet")
+    assert job(spark, base).count() == rows
+
+
+def test_a_redelivered_event_without_a_time_is_stored_once(spark, scratch):
+    base = os.path.join(scratch, "no-time")
+    for part in ("part1", "part2"):
+        write_feed(spark, f"{base}/feed", part, [(7, None, "INFO", "USER", "no time", 10)])
+        eventlog.ingest_log_stream(spark, f"{base}/feed/*", f"{base}/log", f"{base}/ckpt")
+    assert eventlog.read_log(spark, f"{base}/log").count() == 1
+
+
 def test_log_page_with_copies(spark):
     rows = [(i, ts(i), "INFO", "USER", "m", 10 if i % 2 else None) for i in range(1, 30)]
     rows += [rows[-1]] * 5  # copies of the newest event
