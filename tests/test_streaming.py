@@ -135,6 +135,7 @@ def test_jobs_follow_a_log_kept_as_a_folder(spark, scratch, job, rows):
     "job, rows",
     [
         (activity.log_stream_ingest, 4),
+        (activity.route_events, 5),
     ],
 )
 def test_jobs_take_events_without_a_time_or_from_a_far_year(spark, scratch, job, rows):
