@@ -134,6 +134,7 @@ def test_jobs_follow_a_log_kept_as_a_folder(spark, scratch, job, rows):
 @pytest.mark.parametrize(
     "job, rows",
     [
+        (activity.live_log_delivery, 5),
         (activity.log_stream_ingest, 4),
         (activity.route_events, 5),
     ],
