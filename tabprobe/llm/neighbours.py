@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product: an NN-descent graph and greedy search along it.
 
-The graph starts with random links. In each round Spark joins every vector with
-the neighbours of its neighbours, and the nearest of all that were met are kept.
-A query walks the finished graph from a few entry points towards nearer vectors.
+The graph starts with the nearest vectors on the same side of random planes. In each
+round Spark joins every vector with the neighbours of its neighbours, and the nearest
+of all that were met are kept. A query walks the finished graph from the nearest of
+its entry points towards nearer vectors.
 
 Vectors are dealt to shards of bounded size, each with its own graph, so one task
 never holds more than a shard; a query asks every shard.
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 from tabprobe.session import materialize
 
 SHARD_VECTORS = 8192
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 16_384
 LINKS = 16
-ROUNDS = 4
-ENTRY_POINTS = 64
+#: The first links come from so many random partitions of a shard, into parts of so many vectors at most.
+PARTITIONS = 4
+PART_VECTORS = 512
+ROUNDS = 1
+ENTRY_POINTS = 1024
 #: A search goes on while one of so many nearest vectors found has not been visited.
-SEARCH_WIDTH = 400
-STEP = 8
+SEARCH_WIDTH = 200
+STEP = 16
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 200_000
 
@@ -82,11 +86,36 @@ def _linked(nodes: pd.DataFrame, links: np.ndarray) -> pd.DataFrame:
 LINKED = "shard long, node long, links array<long>"
 
 
-def random_graph(nodes: DataFrame) -> DataFrame:
+def _random_parts(x: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
+    """The rows of ``x`` in parts of PART_VECTORS at most, halved again and again by planes between two random rows."""
+    parts = [np.arange(len(x))]
+    while max(map(len, parts)) > PART_VECTORS:
+        halves = []
+        for part in parts:
+            a, b = rng.choice(part, 2, replace=False)
+            side = np.argpartition(x[part] @ (x[a] - x[b]), len(part) // 2)
+            halves += [part[side[: len(part) // 2]], part[side[len(part) // 2 :]]]
+        parts = halves
+    return parts
+
+
+def _first_links(x: np.ndarray) -> np.ndarray:
+    """For every row of ``x``, the nearest of those that share a part with it."""
+    rng, a, b = np.random.default_rng(len(x)), [], []
+    for _ in range(PARTITIONS):
+        for part in _random_parts(x, rng):
+            near = x[part] @ x[part].T
+            np.fill_diagonal(near, -np.inf)
+            k = min(LINKS, len(part) - 1)
+            a.append(np.repeat(part, k))
+            b.append(part[np.argpartition(-near, k, axis=1)[:, :k]].ravel())
+    return _best_links(x, np.concatenate(a), np.concatenate(b))
+
+
+def first_graph(nodes: DataFrame) -> DataFrame:
     def run(part: pd.DataFrame) -> pd.DataFrame:
-        part, n = part.sort_values("node"), len(part)
-        other = np.random.default_rng(n).integers(0, n, n * LINKS)
-        return _linked(part, _best_links(_matrix(part), np.repeat(np.arange(n), LINKS), other))
+        part = part.sort_values("node")
+        return _linked(part, _first_links(_matrix(part)))
 
     return materialize(nodes.groupBy("shard").applyInPandas(run, LINKED))
 
@@ -109,7 +138,7 @@ def improved(graph: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``links``, the nearest neighbours found for every node within its shard."""
-    graph = random_graph(nodes)
+    graph = first_graph(nodes)
     for _ in range(rounds):
         graph = improved(graph, nodes)
     return graph
@@ -130,25 +159,31 @@ def _both_ways(links: np.ndarray) -> np.ndarray:
 def greedy_search(x: np.ndarray, links: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query, the ``width`` nearest rows of ``x`` met on the way (in no order)."""
     n, q, width = len(x), len(queries), min(width, len(x))
-    near = np.full((q, n), -np.inf, dtype=np.float32)
-    open_ = np.ones((q, n), dtype=bool)
-    entry = np.unique(np.linspace(0, n - 1, ENTRY_POINTS).astype(int))
-    near[:, entry] = queries @ x[entry].T
-    row = np.arange(q)[:, None]
+    entry = np.unique(np.linspace(0, n - 1, max(ENTRY_POINTS, width)).astype(int))
+    # Where a query met a row: 0 for nowhere yet, else 1 + the place among the links followed at once.
+    met = np.zeros((q, n), dtype=np.int32)
+    met[:, entry] = 1
+    best, near = np.tile(entry, (q, 1)), queries @ x[entry].T
+    visited = np.zeros(best.shape, dtype=bool)
     while True:
-        best = np.argpartition(-near, width - 1, axis=1)[:, :width]
-        value = np.where(open_[row, best] & np.isfinite(near[row, best]), near[row, best], -np.inf)
+        chosen = np.argpartition(-near, width - 1, axis=1)[:, :width]
+        best, near, visited = (np.take_along_axis(m, chosen, axis=1) for m in (best, near, visited))
+        value = np.where(visited, -np.inf, near)
         pick = np.argpartition(-value, min(STEP, width) - 1, axis=1)[:, :STEP]
-        at, column = np.nonzero(np.isfinite(np.take_along_axis(value, pick, axis=1)))
-        if not len(at):
+        unvisited = ~np.take_along_axis(visited, pick, axis=1)
+        if not unvisited.any():
             return best
-        node = best[at, pick[at, column]]
-        open_[at, node] = False
-        to, at = links[node].ravel(), np.repeat(at, links.shape[1])
-        new = np.isneginf(near[at, to])
-        pairs = np.unique(at[new] * n + to[new])
-        at, to = np.divmod(pairs, n)
-        near[at, to] = np.einsum("ij,ij->i", queries[at], x[to])
+        np.put_along_axis(visited, pick, True, axis=1)
+        to = links[np.take_along_axis(best, pick, axis=1)].reshape(q, -1)
+        at, place = np.nonzero(np.repeat(unvisited, links.shape[1], axis=1) & (met[np.arange(q)[:, None], to] == 0))
+        node = to[at, place]
+        met[at, node] = place + 1
+        once = met[at, node] == place + 1
+        at, place, node = at[once], place[once], node[once]
+        score = np.full(to.shape, -np.inf, dtype=np.float32)
+        score[at, place] = np.einsum("ij,ij->i", queries[at], x[node])
+        best, near = np.concatenate([best, to], axis=1), np.concatenate([near, score], axis=1)
+        visited = np.concatenate([visited, np.isneginf(score)], axis=1)
 
 
 def _each(n: int):

@@ -1,6 +1,6 @@
 import numpy as np
 
-from tabprobe.llm.neighbours import nearest
+from tabprobe.llm.neighbours import LINKS, _both_ways, _first_links, greedy_search, nearest
 
 
 def plain(rows, queries, k):
@@ -30,3 +30,24 @@ def test_odd_rows_and_many_copies(spark):
     got = sorted((r.query_id, r.rank, r.vec_id) for r in nearest(df, queries, 20).collect())
     assert got == sorted(plain(good, [good[4], good[58], good[59]], 20))
     assert nearest(df.limit(0), df.limit(0)).count() == 0 and nearest(df, df.limit(0)).count() == 0
+
+
+def test_a_search_scores_a_part_of_the_vectors():
+    class Counted(np.ndarray):
+        rows = 0
+
+        def __getitem__(self, at):
+            found = super().__getitem__(at)
+            Counted.rows += len(found) if found.ndim == 2 else 0
+            return found
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(8000, 33)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    queries = x[::200]
+    links = _first_links(x)
+    assert links.shape == (8000, LINKS)
+    found = greedy_search(x.view(Counted), _both_ways(links), queries, 256)
+    want = np.argsort(-(queries @ x.T), axis=1)[:, :20]
+    assert np.mean([np.isin(w, f).mean() for w, f in zip(want, found)]) >= 0.9
+    assert Counted.rows < len(queries) * len(x) / 2
