@@ -95,7 +95,7 @@ def test_a_feed_may_be_one_file_or_a_folder_of_files(spark, scratch):
     base = os.path.join(scratch, "layouts")
     write_feed(spark, base, "log.parquet", BATCH_1)
     write_feed(spark, base, "other.parquet", BATCH_2)
-    spark.createDataFrame([(1, "u/a.csv", ts(0), 8, b"x,y\n1,2\n", 7)], landing.LANDING_SCHEMA).write.parquet(f"{base}/files.parquet")
+    spark.createDataFrame([(1, "u/a.csv", ts(0), 8, b"x,y\n1,2\n", 7)], landing.LANDING_SCHEMA).coalesce(1).write.parquet(f"{base}/files.parquet")
     os.makedirs(f"{base}/single")
     for name in ("log", "files"):
         os.link(glob.glob(f"{base}/{name}.parquet/*.parquet")[0], f"{base}/single/{name}.parquet")
